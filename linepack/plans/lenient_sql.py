@@ -21,22 +21,41 @@ _WELL_NUM = [
 _WELL_DATES = [("Detection_Date", "detection_date"), ("Report_Date", "report_date"),
                ("Final_Drill_Date", "final_drill_date")]
 
-# Lenient registry rows: first row per NA-nulled segment id, ten typed columns.
-CLEAN_SEGMENTS_LENIENT_SQL = f"""
+def clean_segments_sql(extra: tuple[str, ...] = ()) -> str:
+    """Lenient registry rows, with ``extra`` raw columns of the first row carried along."""
+    carried = "".join(f", {c}" for c in extra)
+    return f"""
 WITH tok AS (
   SELECT load_seq, {na('Pipeline_Licence_Segment_Id')} AS pipeline_id,
          {', '.join(f"{na(r)} AS {r}" for r, _ in _SEG_NUM)},
-         {na('Permit_Approval_Date')} AS Permit_Approval_Date
+         {na('Permit_Approval_Date')} AS Permit_Approval_Date{carried}
   FROM segments_raw
 ), firsts AS (
   SELECT * FROM tok
   QUALIFY row_number() OVER (PARTITION BY pipeline_id ORDER BY load_seq) = 1
 )
 SELECT pipeline_id, {', '.join(f"{num(r)} AS {c}" for r, c in _SEG_NUM)},
-       {slash_date(first_token('Permit_Approval_Date'))} AS permit_approval_date
+       {slash_date(first_token('Permit_Approval_Date'))} AS permit_approval_date{carried}
 FROM firsts
 """
 
+
+# Lenient registry rows: first row per NA-nulled segment id, ten typed columns.
+CLEAN_SEGMENTS_LENIENT_SQL = clean_segments_sql()
+
+# Every raw failure row with the lenient NA-token and parsing rules (no dedup).
+PARSED_WELL_ROWS_SQL = f"""
+SELECT load_seq, licence_number, company_name,
+       {', '.join(f"{num(r)} AS {c}" for r, c in _WELL_NUM)},
+       {', '.join(f"{month_date(r, 69)} AS {c}" for r, c in _WELL_DATES)}
+FROM (
+  SELECT load_seq, {na('Licence_Number')} AS licence_number,
+         {na('Licensee_Name')} AS company_name,
+         {', '.join(f"{na(r)} AS {r}" for r, _ in _WELL_NUM)},
+         {', '.join(f"{na(r)} AS {r}" for r, _ in _WELL_DATES)}
+  FROM well_failures_raw) t
+"""
+
 # Lenient failure rows: first row per NA-nulled licence text, nine typed columns.
 CLEAN_WELLS_LENIENT_SQL = f"""
 WITH tok AS (

@@ -10,20 +10,77 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import (LongType, StringType, StructField, StructType,
+                               TimestampType)
 
 from linepack.functions.text import NA_TOKENS
 
 RAW_TABLES = ("segments_raw", "well_failures_raw", "segment_updates", "licensees")
 
+# Stored column order of the raw registry; all text but the loader's position.
+SEGMENTS_RAW_COLUMNS = [
+    "load_seq", "Pipeline_Licence_Segment_Id", "Licence_Number", "Segment_Length",
+    "Pipe_Outside_Diameter", "Pipe_Wall_Thickness", "Pipe_Max_Operating_Pressure",
+    "Pipe_Stress_Level", "H2S_Content", "Approx_Lat", "Approx_Lon", "Shape_Length",
+    "Last_Occurrence_Year", "Permit_Approval_Date", "Pipe_Material", "Substance_1",
+    "Segment_Status", "Mapped_Unmapped", "H2S_Release_Level", "NEB_Pipeline_Indicator",
+    "Segment_Line_Number", "Licence_Line_Number", "BA_Code", "Pipeline_Specification_Id",
+    "Segment_From_Facility", "H2S_Release_Volume", "Pipe_Technical_Standard",
+    "Pipe_Internal_Protection", "Bidirectional_Pipeline_Ind", "HDD_Bored_Ind", "Liner_Grade",
+    "Liner_Type", "Pipeline_External_Protection", "Pipeline_Class_Location", "Substance_2",
+    "Substance_3", "Original_Licence_Number", "Original_Pipe_Specification_Id",
+    "Original_Segment_Line_Number", "Licence_Approval_Date", "Original_Licence_Issue_Date",
+    "Permit_Expiry_Date", "Geometry_Source",
+]
+
+# Stored column order of the raw failure list.
+WELL_FAILURES_RAW_COLUMNS = [
+    "load_seq", "Licence_Number", "Licensee_Name", "Orig_BA_Code", "Detection_Date",
+    "Report_Date", "Failure_Top_Depth_mKB", "Failure_Bottom_Depth_mKB", "Final_Drill_Date",
+    "Approx_Lat", "Approx_Lon", "Steam_Scheme_Type", "Received_At",
+]
+
+# Stored column order of the registry change feed.
+SEGMENT_UPDATES_COLUMNS = [
+    "Pipeline_Licence_Segment_Id", "change_seq", "Extract_Time", "Change_Type",
+    "Licence_Number", "BA_Code", "Segment_Length", "Pipe_Outside_Diameter",
+    "Pipe_Wall_Thickness", "Pipe_Max_Operating_Pressure", "Pipe_Stress_Level", "H2S_Content",
+    "Approx_Lat", "Approx_Lon", "Permit_Approval_Date", "Pipe_Material", "Segment_Status",
+]
+
+LICENSEES_COLUMNS = ["BA_Code", "Licensee_Name", "Licensee_Status", "Status_Date"]
+
+_TYPED = {"load_seq": LongType(), "change_seq": LongType(),
+          "Received_At": TimestampType(), "Extract_Time": TimestampType()}
+
+
+def _text_schema(columns: list[str]) -> StructType:
+    return StructType([StructField(c, _TYPED.get(c, StringType())) for c in columns])
+
+
+# Declared schemas: every delivered value is read as text, never inferred.
+RAW_SCHEMAS = {
+    "segments_raw": _text_schema(SEGMENTS_RAW_COLUMNS),
+    "well_failures_raw": _text_schema(WELL_FAILURES_RAW_COLUMNS),
+    "segment_updates": _text_schema(SEGMENT_UPDATES_COLUMNS),
+    "licensees": _text_schema(LICENSEES_COLUMNS),
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Every row and column of one stored table (Parquet)."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Every row and column of one stored table (Parquet).
+
+    The raw tables are read with their declared all-text schema, so a file
+    whose columns were typed differently fails instead of changing values.
+    """
+    reader = spark.read
+    if name in RAW_SCHEMAS:
+        reader = reader.schema(RAW_SCHEMAS[name])
+    return reader.parquet(table_path(data_dir, name))
 
 
 def scan_table(spark: SparkSession, source: str) -> DataFrame:
