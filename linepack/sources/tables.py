@@ -96,9 +96,10 @@ def read_csv(spark: SparkSession, path: str, columns: list[str] | None = None,
     """Load a CSV folder or file with a header line, keeping every value as text.
 
     No schema is inferred, so identifiers such as ``007`` stay text. Doubled
-    quotes inside quoted fields are unescaped. Values exactly equal to one of
-    ``na_values`` become null; pass ``None`` to keep them as they are.
-    An unquoted empty field reads as null and a quoted empty field as ``''``.
+    quotes inside quoted fields are unescaped. An unquoted empty field reads
+    as null and a quoted empty field (``""``) as ``''``. Values exactly equal
+    to one of ``na_values`` then become null; pass ``None`` to keep them.
+    A line whose fields are all empty is skipped by the CSV reader.
     """
     reader = (spark.read
               .option("header", True)
@@ -107,6 +108,8 @@ def read_csv(spark: SparkSession, path: str, columns: list[str] | None = None,
               .option("multiLine", multi_line)
               .option("ignoreLeadingWhiteSpace", False)
               .option("ignoreTrailingWhiteSpace", False)
+              .option("nullValue", "\u0000")
+              .option("emptyValue", "")
               .option("mode", "FAILFAST"))
     if columns is not None:
         reader = reader.schema(StructType([StructField(c, StringType()) for c in columns]))
