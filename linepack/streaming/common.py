@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from linepack.session import _conf, job_output_dir, output_root
 from linepack.sources.tables import RAW_SCHEMAS
 
 # Hash buckets of a continuously merged table; a micro-batch rewrites only the buckets it touches.
@@ -26,16 +25,13 @@ def read_feed(spark: SparkSession, folder: str, table: str,
     return reader.parquet(folder)
 
 
-def stream_checkpoint(spark: SparkSession, job: str, data_dir: str, name: str = "main") -> str:
-    """A stable checkpoint folder for one stream of ``job`` over ``data_dir``.
+def stream_checkpoint(out: str, name: str = "main") -> str:
+    """The checkpoint folder of one stream writing under ``out``.
 
-    Taken from ``spark.sql.streaming.checkpointLocation`` or ``spark.checkpoint.dir``
-    when the session sets one, else from the output root.
+    A stream's progress log must live and die with the output it describes:
+    kept beside it, a restart resumes exactly where the stored output ends.
     """
-    root = (_conf(spark, "spark.sql.streaming.checkpointLocation")
-            or _conf(spark, "spark.checkpoint.dir") or f"{output_root(spark)}/_checkpoints")
-    tag = job_output_dir(spark, job, data_dir).rsplit("/", 1)[-1]
-    return f"{root.rstrip('/')}/linepack-streams/{job}/{tag}/{name}"
+    return f"{out.rstrip('/')}/_checkpoints/{name}"
 
 
 def run_until_idle(writer: DataStreamWriter, checkpoint: str) -> None:

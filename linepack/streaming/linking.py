@@ -61,4 +61,4 @@ def stream_link_new_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     segments = lenient.clean_segments(read_table(spark, data_dir, "segments_raw"))
     out = job_output_dir(spark, "stream_link_new_failures", data_dir)
     return link_stream(spark, segments, data_dir, out,
-                       stream_checkpoint(spark, "stream_link_new_failures", data_dir))
+                       stream_checkpoint(out))

@@ -46,6 +46,6 @@ def stream_registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = lenient.clean_segments(read_table(spark, data_dir, "segments_raw"))
     out = job_output_dir(spark, "stream_registry_upsert", data_dir)
     return registry_stream(spark, clean, data_dir, out,
-                           stream_checkpoint(spark, "stream_registry_upsert", data_dir))
+                           stream_checkpoint(out))
 
 

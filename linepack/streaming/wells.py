@@ -176,7 +176,7 @@ def quarantine_stream(spark: SparkSession, feed_dir: str, out: str, checkpoint:
 
 def _run(spark, data_dir, job, fn):
     out = job_output_dir(spark, job, data_dir)
-    return fn(spark, data_dir, out, stream_checkpoint(spark, job, data_dir))
+    return fn(spark, data_dir, out, stream_checkpoint(out))
 
 
 def stream_clean_wells(spark: SparkSession, data_dir: str) -> DataFrame:
