@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, IntegerType
 
 # A plain decimal number with optional sign, fraction and exponent (lenient rule).
-LENIENT_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_LENIENT_BODY = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+LENIENT_NUMBER = rf"^{_LENIENT_BODY}\z"
+# The same number with surrounding spaces allowed (the text is trimmed before the cast).
+LENIENT_NUMBER_PADDED = rf"^ *{_LENIENT_BODY} *\z"
 # Numbers the strict rules accept: optional minus, digits, optional fraction.
 SIGNED_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
 # Unsigned form used to null out bad shape lengths and years.
@@ -21,11 +24,12 @@ UNSIGNED_NUMBER = r"^[0-9]+(\.[0-9]+)?\z"
 def parse_double(c: Column) -> Column:
     """Lenient number: the space-trimmed text as a double, else null.
 
-    Infinity and NaN (including overflow such as ``1e400``) become null.
+    The pattern admits no NaN or infinity text; a value that overflows to
+    infinity (such as ``1e400``) becomes null. Spark orders NaN above
+    infinity, so one comparison rejects both.
     """
-    t = F.trim(c)
-    v = F.when(t.rlike(LENIENT_NUMBER), t.try_cast(DoubleType()))
-    return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
+    v = F.when(c.rlike(LENIENT_NUMBER_PADDED), F.trim(c).try_cast(DoubleType()))
+    return F.when(F.abs(v) < F.lit(float("inf")), v)
 
 
 def is_strict_number(c: Column) -> Column:

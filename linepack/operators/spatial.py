@@ -7,8 +7,18 @@ haversine distance filters the candidates. Cell width grows with latitude so
 the neighbourhood always covers the radius for ``|lat| <= max_abs_lat``;
 longitudes wrap at the antimeridian.
 
-The join is a shuffle equi-join on the cell; adaptive execution splits cells
-that hold many more points than the rest.
+Two join strategies, chosen by a checked size:
+
+* when the ``near`` side has at most ``broadcast_rows`` usable points, its
+  nine-fold copy is broadcast and the ``base`` side is probed where it lies,
+  split by input partitions, so dense areas cause no skew;
+* otherwise both sides are shuffled on the cell. Dense areas would put all
+  their candidate pairs in one task, and such a partition is small in bytes,
+  so adaptive skew handling would not notice it. The work of each cell (base
+  points times nearby points) is counted first, and cells above
+  ``max_cell_work`` are split into salt buckets: base points are spread over
+  the buckets by a hash and the nearby points are copied to every bucket of
+  their cell.
 """
 
 from __future__ import annotations
@@ -54,24 +64,61 @@ def neighbour_cells(df: DataFrame, radius_km: float, max_abs_lat: float) -> Data
               .drop("_nb"))
 
 
+# Candidate pairs one task evaluates at most in a dense cell before the cell is split.
+MAX_CELL_WORK = 2_000_000
+# Usable near-side points up to which the near side is broadcast (nine copies each).
+BROADCAST_ROWS = 200_000
+
+CELL = ["_cell_lat", "_cell_lon"]
+
+
+def salted(b: DataFrame, n: DataFrame, max_cell_work: int) -> tuple[DataFrame, DataFrame]:
+    """Give both sides a ``_salt`` so no (cell, salt) holds more than ``max_cell_work`` pairs."""
+    work = (b.groupBy(*CELL).agg(F.count(F.lit(1)).alias("_nb"))
+             .join(n.groupBy(*CELL).agg(F.count(F.lit(1)).alias("_nn")), CELL)
+             .withColumn("_salts", F.ceil(F.col("_nb") * F.col("_nn") / F.lit(max_cell_work)))
+             .filter(F.col("_salts") > 1)
+             .select(*CELL, F.col("_salts").cast("int").alias("_salts")))
+    row_hash = F.xxhash64(*[F.col(c) for c in b.columns if c not in CELL])
+    b2 = (b.join(work, CELL, "left")
+           .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0))
+                       .otherwise(F.pmod(row_hash, F.col("_salts")).cast("int")))
+           .drop("_salts"))
+    n2 = (n.join(work, CELL, "left")
+           .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
+           .drop("_salts"))
+    return b2, n2
+
+
 def pairs_within(base: DataFrame, near: DataFrame, radius_km: float,
                  base_lat: str = "lat", base_lon: str = "lon",
                  near_lat: str = "n_lat", near_lon: str = "n_lon",
-                 max_abs_lat: float = 60.0, distance_col: str = "distance_km") -> DataFrame:
+                 max_abs_lat: float = 60.0, distance_col: str = "distance_km",
+                 max_cell_work: int = MAX_CELL_WORK,
+                 broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """All (base, near) pairs with haversine distance <= ``radius_km``.
 
     Column names of the two sides must differ. Rows whose coordinates are
     missing or beyond ``max_abs_lat`` never pair. ``near`` should be the
-    smaller side: it is the one copied to nine cells.
+    smaller side: it is the one copied to nine cells. Counting the usable
+    ``near`` points (one pass) decides between the broadcast and the salted
+    shuffle join; ``broadcast_rows=0`` always shuffles.
     """
     b = with_cell(base.filter(usable_point(F.col(base_lat), F.col(base_lon), max_abs_lat)),
                   base_lat, base_lon, radius_km, max_abs_lat)
-    n = neighbour_cells(
-        with_cell(near.filter(usable_point(F.col(near_lat), F.col(near_lon), max_abs_lat)),
-                  near_lat, near_lon, radius_km, max_abs_lat),
-        radius_km, max_abs_lat)
-    joined = b.join(n, ["_cell_lat", "_cell_lon"], "inner")
+    near_usable = near.filter(usable_point(F.col(near_lat), F.col(near_lon), max_abs_lat))
+    n = neighbour_cells(with_cell(near_usable, near_lat, near_lon, radius_km, max_abs_lat),
+                        radius_km, max_abs_lat)
+    if broadcast_rows > 0 and near_usable.count() <= broadcast_rows:
+        # Pair work is CPU-bound and far larger than the rows' bytes, so the
+        # probe side is spread evenly over all shuffle partitions rather than
+        # left to size-based coalescing.
+        parts = int(base.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        joined = b.repartition(parts).join(F.broadcast(n), CELL, "inner")
+    else:
+        b, n = salted(b, n, max_cell_work)
+        joined = b.join(n, CELL + ["_salt"], "inner")
     d = haversine_km(F.col(base_lat), F.col(base_lon), F.col(near_lat), F.col(near_lon))
     return (joined.withColumn(distance_col, d)
                   .filter(F.col(distance_col) <= F.lit(radius_km))
-                  .drop("_cell_lat", "_cell_lon"))
+                  .drop(*[c for c in CELL + ["_salt"] if c in joined.columns]))

@@ -5,8 +5,12 @@ row for a bad value:
 
 1. texts equal to an NA token become null;
 2. column names are normalised and the analysis columns kept and renamed;
-3. the first row per key in load order survives;
-4. numbers become doubles and dates are parsed; unreadable values are null.
+3. numbers become doubles and dates are parsed; unreadable values are null;
+4. the first row per key in load order survives.
+
+Parsing comes before the dedup window on purpose: filters on parsed values
+cannot move below a window, so each value is parsed once per row instead of
+once per later reference.
 """
 
 from __future__ import annotations
@@ -96,18 +100,16 @@ def clean_segments(raw: DataFrame, order_by: str = "load_seq",
     after the ten (used by the risk jobs for operator code and material).
     """
     extra = extra or []
-    df = _prepare(raw, SEGMENT_COLUMNS, order_by, extra)
-    df = keep_first(df, ["pipeline_id"], order_by)
-    return parse_segment_values(df).select(*SEGMENT_OUTPUT, *[col(c) for c in extra])
+    df = parse_segment_values(_prepare(raw, SEGMENT_COLUMNS, order_by, extra))
+    return keep_first(df, ["pipeline_id"], order_by).select(*SEGMENT_OUTPUT, *[col(c) for c in extra])
 
 
 def clean_wells(raw: DataFrame, order_by: str = "load_seq",
                 extra: list[str] | None = None) -> DataFrame:
     """Lenient failures: first row per exact licence text in load order, nine typed columns."""
     extra = extra or []
-    df = _prepare(raw, WELL_COLUMNS, order_by, extra)
-    df = keep_first(df, ["licence_number"], order_by)
-    return parse_well_values(df).select(*WELL_OUTPUT, *[col(c) for c in extra])
+    df = parse_well_values(_prepare(raw, WELL_COLUMNS, order_by, extra))
+    return keep_first(df, ["licence_number"], order_by).select(*WELL_OUTPUT, *[col(c) for c in extra])
 
 
 def parsed_well_rows(raw: DataFrame, order_by: str = "load_seq") -> DataFrame:

@@ -47,52 +47,46 @@ def link_failures_of(segments: DataFrame, wells: DataFrame, radius_km: float = R
     """Per segment: wells within ``radius_km`` (0 if none) and the nearest distance.
 
     Both are null when the segment has no usable coordinates. ``keep`` names
-    further segment columns carried to the output. Segments and their pair
-    counts meet in one aggregation instead of a join back.
+    further segment columns carried to the output. Pairs are reduced per
+    segment with a hash aggregate (combined on the map side) before they meet
+    the segments again.
     """
     keep = keep or []
-    cols = ["pipeline_id", "lat", "lon"] + keep
     pairs = segment_well_pairs_of(segments, wells, radius_km, max_abs_lat)
-    seg_rows = segments.select(*cols, F.lit(True).alias("_base"),
-                               F.lit(None).cast("double").alias("distance_km"))
-    hit_rows = pairs.select("pipeline_id", *[F.lit(None).cast(segments.schema[c].dataType).alias(c)
-                                             for c in cols[1:]],
-                            F.lit(False).alias("_base"), "distance_km")
-    both = seg_rows.unionByName(hit_rows)
-    agg = both.groupBy("pipeline_id").agg(
-        *[F.max(F.when(F.col("_base"), F.struct(*cols[1:]))).alias("_seg")],
-        _count_if(~F.col("_base")).alias("_hits"),
-        F.min("distance_km").alias("_nearest"))
-    usable = usable_point(F.col("_seg.lat"), F.col("_seg.lon"), max_abs_lat)
-    return agg.select(
-        "pipeline_id", "_seg.lat", "_seg.lon",
-        F.when(usable, F.col("_hits")).alias("nearby_failures"),
-        F.when(usable, F.col("_nearest")).alias("nearest_km"),
-        *[F.col(f"_seg.{c}").alias(c) for c in keep])
+    per = pairs.groupBy(F.col("pipeline_id").alias("_pid")).agg(
+        F.count(F.lit(1)).alias("_hits"), F.min("distance_km").alias("_nearest"))
+    joined = segments.join(per, segments["pipeline_id"].eqNullSafe(per["_pid"]), "left")
+    usable = usable_point(F.col("lat"), F.col("lon"), max_abs_lat)
+    return joined.select(
+        "pipeline_id", "lat", "lon",
+        F.when(usable, F.coalesce(F.col("_hits"), F.lit(0))).cast("bigint").alias("nearby_failures"),
+        F.when(usable, F.col("_nearest")).alias("nearest_km"), *keep)
 
 
 def nearest_segments_of(wells: DataFrame, segments: DataFrame, well_key: str = "load_seq",
                         radius_km: float = RADIUS_KM,
                         max_abs_lat: float = MAX_ABS_LAT) -> DataFrame:
-    """Per well row: segments within ``radius_km`` and the nearest one (ties: smallest id)."""
+    """Per well row: segments within ``radius_km`` and the nearest one (ties: smallest id).
+
+    Count and nearest distance come from one hash aggregate over the pairs;
+    the nearest id is then picked among the few pairs at that distance.
+    """
     s = segments.select("pipeline_id", "lat", "lon")
     w = wells.select(well_key, F.col("lat").alias("n_lat"), F.col("lon").alias("n_lon"))
-    pairs = pairs_within(s, w, radius_km, max_abs_lat=max_abs_lat)
-    base = w.select(well_key, "n_lat", "n_lon", F.lit(True).alias("_base"),
-                    F.lit(None).cast("double").alias("distance_km"),
-                    F.lit(None).cast("string").alias("pipeline_id"))
-    hits = pairs.select(well_key, F.lit(None).cast("double").alias("n_lat"),
-                        F.lit(None).cast("double").alias("n_lon"), F.lit(False).alias("_base"),
-                        "distance_km", "pipeline_id")
-    agg = base.unionByName(hits).groupBy(well_key).agg(
-        F.max(F.when(F.col("_base"), F.struct("n_lat", "n_lon"))).alias("_pt"),
-        _count_if(~F.col("_base")).alias("_hits"),
-        F.min(F.when(~F.col("_base"), F.struct("distance_km", "pipeline_id"))).alias("_best"))
-    usable = usable_point(F.col("_pt.n_lat"), F.col("_pt.n_lon"), max_abs_lat)
-    return agg.select(well_key,
-                      F.when(usable, F.col("_hits")).alias("nearby_segments"),
-                      F.when(usable, F.col("_best.pipeline_id")).alias("nearest_pipeline_id"),
-                      F.when(usable, F.col("_best.distance_km")).alias("nearest_km"))
+    pairs = pairs_within(s, w, radius_km, max_abs_lat=max_abs_lat).select(
+        well_key, "pipeline_id", "distance_km")
+    per = pairs.groupBy(well_key).agg(F.count(F.lit(1)).alias("_hits"),
+                                      F.min("distance_km").alias("_nearest"))
+    best = (pairs.join(per, well_key).filter(F.col("distance_km") == F.col("_nearest"))
+                 .groupBy(well_key).agg(F.first("_hits").alias("_hits"),
+                                        F.first("_nearest").alias("_nearest"),
+                                        F.min("pipeline_id").alias("_best")))
+    usable = usable_point(F.col("n_lat"), F.col("n_lon"), max_abs_lat)
+    return w.join(best, well_key, "left").select(
+        well_key,
+        F.when(usable, F.coalesce(F.col("_hits"), F.lit(0))).cast("bigint").alias("nearby_segments"),
+        F.when(usable, F.col("_best")).alias("nearest_pipeline_id"),
+        F.when(usable, F.col("_nearest")).alias("nearest_km"))
 
 
 def hotspots_of(segments: DataFrame, wells: DataFrame,

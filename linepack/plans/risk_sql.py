@@ -40,7 +40,7 @@ p AS (
 ), near AS (SELECT * FROM p WHERE d <= 10),
 best AS (
   SELECT load_seq, count(*) OVER (PARTITION BY load_seq) AS n, pipeline_id, d,
-         row_number() OVER (PARTITION BY load_seq ORDER BY d, pipeline_id NULLS FIRST) AS rn
+         row_number() OVER (PARTITION BY load_seq ORDER BY d, pipeline_id NULLS LAST) AS rn
   FROM near
 )
 SELECT w.load_seq,
