@@ -48,8 +48,11 @@ def parse_month_name_date(c: Column, pivot: int = LENIENT_PIVOT) -> Column:
     return F.when(c.rlike(pattern) & (month > 0), F.try_to_date(iso, "yyyy-MM-dd"))
 
 
-def serial_to_date(c: Column, epoch: str = "1900-01-01") -> Column:
-    """All-digit text n becomes ``epoch`` plus n-1 days; other text gives null."""
+def serial_to_date(c: Column, epoch: str = "1899-12-31") -> Column:
+    """All-digit text n becomes ``epoch`` plus n days; other text gives null.
+
+    The default makes 1 read as 1900-01-01; ``epoch='1899-12-30'`` follows the
+    spreadsheet convention, where 36526 is 2000-01-01.
+    """
     n = c.try_cast("int")
-    return F.when(c.rlike(SERIAL_DAY) & n.isNotNull(),
-                  F.date_add(F.lit(epoch).cast("date"), n - F.lit(1)))
+    return F.when(c.rlike(SERIAL_DAY) & n.isNotNull(), F.date_add(F.lit(epoch).cast("date"), n))

@@ -6,7 +6,7 @@ scales with the table and never gathers rows on the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linepack.functions.text import PROFILE_NA_TOKENS, col
@@ -19,28 +19,31 @@ def table_shape(df: DataFrame, table: str) -> DataFrame:
         F.lit(len(df.columns)).cast("int").alias("columns"))
 
 
-def _count_if(pred: Column) -> Column:
-    return F.sum(F.when(pred, F.lit(1)).otherwise(F.lit(0))).cast("bigint")
-
-
 def null_counts(df: DataFrame, table: str,
                 na_tokens: tuple[str, ...] = PROFILE_NA_TOKENS) -> DataFrame:
     """Per column: NULLs, exact '' values, and values read as missing (NULL or a token).
 
-    Non-text columns count only NULLs as missing.
+    Non-text columns count only NULLs as missing. One aggregate pass of plain
+    counts, turned into one row per column afterwards.
     """
-    aggs = []
-    for f in df.schema.fields:
-        c = col(f.name)
-        is_text = f.dataType.simpleString() == "string"
-        blank = (c == "") if is_text else F.lit(False)
-        token = (c.isNull() | c.isin(list(na_tokens))) if is_text else c.isNull()
-        aggs.append(F.struct(F.lit(f.name).alias("column"),
-                             _count_if(c.isNull()).alias("nulls"),
-                             _count_if(blank).alias("blanks"),
-                             _count_if(token).alias("na_tokens")).alias(f"_c{len(aggs)}"))
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    text = {f.name: f.dataType.simpleString() == "string" for f in df.schema.fields}
+    for i, (name, is_text) in enumerate(text.items()):
+        c = col(name)
+        aggs.append(F.count(c).alias(f"_v{i}"))
+        if is_text:
+            aggs.append(F.count_if(c == "").alias(f"_b{i}"))
+            aggs.append(F.count_if(c.isin(list(na_tokens))).alias(f"_t{i}"))
     one_row = df.agg(*aggs)
-    exploded = one_row.select(F.explode(F.array(*[F.col(f"_c{i}") for i in range(len(aggs))])).alias("s"))
+    entries = []
+    for i, (name, is_text) in enumerate(text.items()):
+        nulls = F.col("_n") - F.col(f"_v{i}")
+        blanks = F.col(f"_b{i}") if is_text else F.lit(0)
+        tokens = F.col(f"_t{i}") if is_text else F.lit(0)
+        entries.append(F.struct(F.lit(name).alias("column"), nulls.cast("bigint").alias("nulls"),
+                                blanks.cast("bigint").alias("blanks"),
+                                (nulls + tokens).cast("bigint").alias("na_tokens")))
+    exploded = one_row.select(F.explode(F.array(*entries)).alias("s"))
     return exploded.select(F.lit(table).alias("table"), "s.column", "s.nulls", "s.blanks",
                            "s.na_tokens")
 
