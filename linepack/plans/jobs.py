@@ -26,6 +26,10 @@ from linepack.sources.tables import read_csv, read_table
 
 COPY_SCHEMA = StructType([StructField("table", StringType(), False),
                           StructField("rows", LongType(), False)])
+SUMMARY_SCHEMA = StructType([StructField("table", StringType(), False),
+                             StructField("raw_rows", LongType(), False),
+                             StructField("duplicate_keys", LongType(), False),
+                             StructField("clean_rows", LongType(), False)])
 # Working-table names for each raw table.
 WORKING_TABLES = {"segments_raw": "pipelines_mod", "well_failures_raw": "well_failures_mod"}
 
@@ -90,15 +94,12 @@ def run_strict(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     write_table(strict.rejected_segments(seg_mod), f"{out_dir}/pipelines_rejected")
     write_table(strict.rejected_wells(well_mod), f"{out_dir}/wells_rejected")
 
-    def summary(name, mod, key, clean_path):
-        dups = duplicate_keys(mod.select(key), [key]).agg(F.count(F.lit(1)).alias("duplicate_keys"))
-        raw_rows = mod.agg(F.count(F.lit(1)).alias("raw_rows"))
-        clean_rows = spark.read.parquet(clean_path).agg(F.count(F.lit(1)).alias("clean_rows"))
-        return (raw_rows.crossJoin(dups).crossJoin(clean_rows)
-                .select(F.lit(name).alias("table"), "raw_rows", "duplicate_keys", "clean_rows"))
-
-    return (summary("pipelines", seg_mod, "Pipeline_Licence_Segment_Id", f"{out_dir}/pipelines_clean")
-            .unionByName(summary("wells", well_mod, "Licence_Number", f"{out_dir}/wells_clean")))
+    rows = []
+    for name, mod, key, clean in (("pipelines", seg_mod, "Pipeline_Licence_Segment_Id", "pipelines_clean"),
+                                  ("wells", well_mod, "Licence_Number", "wells_clean")):
+        rows.append((name, mod.count(), duplicate_keys(mod.select(key), [key]).count(),
+                     spark.read.parquet(f"{out_dir}/{clean}").count()))
+    return spark.createDataFrame(rows, SUMMARY_SCHEMA)
 
 
 # ---------------------------------------------------------------- jobs
