@@ -68,21 +68,19 @@ def nearest_segments_of(wells: DataFrame, segments: DataFrame, well_key: str = "
                         max_abs_lat: float = MAX_ABS_LAT) -> DataFrame:
     """Per well row: segments within ``radius_km`` and the nearest one (ties: smallest id).
 
-    Count and nearest distance come from one hash aggregate over the pairs;
-    the nearest id is then picked among the few pairs at that distance.
+    Count, nearest distance and nearest id come from one aggregation over the
+    pairs, combined on the map side, so a well with many nearby segments
+    never gathers them in one task.
     """
     s = segments.select("pipeline_id", "lat", "lon")
     w = wells.select(well_key, F.col("lat").alias("n_lat"), F.col("lon").alias("n_lon"))
-    pairs = pairs_within(s, w, radius_km, max_abs_lat=max_abs_lat).select(
-        well_key, "pipeline_id", "distance_km")
+    pairs = pairs_within(s, w, radius_km, max_abs_lat=max_abs_lat)
+    order = F.struct(F.col("distance_km"), F.col("pipeline_id").isNull(), F.col("pipeline_id"))
     per = pairs.groupBy(well_key).agg(F.count(F.lit(1)).alias("_hits"),
-                                      F.min("distance_km").alias("_nearest"))
-    best = (pairs.join(per, well_key).filter(F.col("distance_km") == F.col("_nearest"))
-                 .groupBy(well_key).agg(F.first("_hits").alias("_hits"),
-                                        F.first("_nearest").alias("_nearest"),
-                                        F.min("pipeline_id").alias("_best")))
+                                      F.min("distance_km").alias("_nearest"),
+                                      F.min_by("pipeline_id", order).alias("_best"))
     usable = usable_point(F.col("n_lat"), F.col("n_lon"), max_abs_lat)
-    return w.join(best, well_key, "left").select(
+    return w.join(per, well_key, "left").select(
         well_key,
         F.when(usable, F.coalesce(F.col("_hits"), F.lit(0))).cast("bigint").alias("nearby_segments"),
         F.when(usable, F.col("_best")).alias("nearest_pipeline_id"),
