@@ -33,13 +33,15 @@ def out():
     return tempfile.mkdtemp(prefix="stream-out-")
 
 
-def test_stream_clean_wells_equals_batch(spark, sf001, out):
-    feed = _split_feed(sf001, "well_failures_raw", 4, "load_seq")
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_stream_clean_wells_equals_batch(spark, folder, out, request):
+    d = request.getfixturevalue(folder)
+    feed = _split_feed(d, "well_failures_raw", 4, "load_seq")
     ck = os.path.join(out, "ck")
     got = wells.clean_wells_stream(spark, feed, out, ck, max_files_per_trigger=1)
-    assert_same_rows(got, lenient_sql.CLEAN_WELLS_LENIENT_SQL, sf001)
+    assert_same_rows(got, lenient_sql.CLEAN_WELLS_LENIENT_SQL, d)
     again = wells.clean_wells_stream(spark, feed, out, ck, max_files_per_trigger=1)
-    assert_same_rows(again, lenient_sql.CLEAN_WELLS_LENIENT_SQL, sf001)
+    assert_same_rows(again, lenient_sql.CLEAN_WELLS_LENIENT_SQL, d)
 
 
 def test_replayed_batch_changes_nothing(spark, sf001, out):
@@ -51,7 +53,9 @@ def test_replayed_batch_changes_nothing(spark, sf001, out):
     assert_same_rows(got, lenient_sql.CLEAN_WELLS_LENIENT_SQL, sf001)
 
 
-def test_stream_company_totals_equal_batch(spark, sf001, out):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_stream_company_totals_equal_batch(spark, folder, out, request):
+    sf001 = request.getfixturevalue(folder)
     feed = _split_feed(sf001, "well_failures_raw", 5, "load_seq")
     ck = os.path.join(out, "ck")
     got = wells.failures_by_company_stream(spark, feed, out, ck, max_files_per_trigger=1)
@@ -97,7 +101,9 @@ def test_stream_quarantine(spark, sf001, out):
     assert accepted + got.count() == 800
 
 
-def test_stream_registry_equals_batch(spark, sf001, out):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_stream_registry_equals_batch(spark, folder, out, request):
+    sf001 = request.getfixturevalue(folder)
     feed = _split_feed(sf001, "segment_updates", 4, None)
     clean = lenient.clean_segments(read_table(spark, sf001, "segments_raw"))
     ck = os.path.join(out, "ck")
