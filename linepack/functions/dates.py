@@ -56,3 +56,21 @@ def serial_to_date(c: Column, epoch: str = "1899-12-31") -> Column:
     """
     n = c.try_cast("int")
     return F.when(c.rlike(SERIAL_DAY) & n.isNotNull(), F.date_add(F.lit(epoch).cast("date"), n))
+
+
+def parse_date(c: Column, formats: list[str], pivot: int = LENIENT_PIVOT) -> Column:
+    """Text to date with the first format that reads it; null when none does.
+
+    Supported formats: ``M/d/yyyy``, ``yyyy-MM-dd``, ``d-MMM-yy`` (two-digit
+    years widened with ``pivot``) and ``serial`` (day numbers from 1900-01-01).
+    """
+    readers = {
+        "M/d/yyyy": parse_slash_date,
+        "yyyy-MM-dd": parse_iso_date,
+        "d-MMM-yy": lambda x: parse_month_name_date(x, pivot),
+        "serial": serial_to_date,
+    }
+    unknown = [f for f in formats if f not in readers]
+    if unknown:
+        raise ValueError(f"unsupported date formats: {unknown}")
+    return F.coalesce(*[readers[f](c) for f in formats])

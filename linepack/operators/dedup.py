@@ -78,3 +78,12 @@ def removed_duplicates(df: DataFrame, keys: list[str], order_by: str,
     """Rows that :func:`keep_first` removes, with their rank (> 1) in their key."""
     ranked = rank_in_group(df, keys, order_by, name)
     return ranked.filter(F.col(name) > 1).withColumn(name, F.col(name).cast("int"))
+
+
+def dedup_keep_first(df: DataFrame, keys: list[str], order_by: str,
+                     return_removed: bool = False) -> DataFrame:
+    """Keep the first row per key in ``order_by`` order (NULL keys form one group);
+    with ``return_removed`` give instead the rows that dedup removes, with their rank."""
+    if return_removed:
+        return removed_duplicates(df, keys, order_by)
+    return keep_first(df, keys, order_by)

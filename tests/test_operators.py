@@ -146,3 +146,21 @@ def test_cast_columns(spark):
     assert err.value.columns == ["n", "d"]
     ok = cast_columns(df.limit(1), {"n": "decimal(8,2)"}, on_error="raise").first()
     assert ok.n == Decimal("1.01")
+
+
+def test_parse_date_tries_formats_in_order(spark):
+    from linepack.functions.dates import parse_date
+    got = one(spark, ["3/5/1998", "1998-03-05", "5-Mar-69", "36526", "junk"],
+              lambda c: parse_date(c, ["M/d/yyyy", "yyyy-MM-dd", "d-MMM-yy", "serial"], pivot=70))
+    assert got == [dt.date(1998, 3, 5), dt.date(1998, 3, 5), dt.date(2069, 3, 5),
+                   dt.date(2000, 1, 2), None]
+    with pytest.raises(ValueError):
+        parse_date(F.col("v"), ["dd.MM.yyyy"])
+
+
+def test_dedup_keep_first_and_removed(spark):
+    from linepack.operators.dedup import dedup_keep_first
+    df = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b")], "seq long, k string")
+    assert [r.seq for r in dedup_keep_first(df, ["k"], "seq").orderBy("seq").collect()] == [1, 3]
+    removed = dedup_keep_first(df, ["k"], "seq", return_removed=True).collect()
+    assert [(r.seq, r.rank) for r in removed] == [(2, 2)]
