@@ -10,8 +10,8 @@ from linepack.functions.text import col, is_blank, null_na_tokens
 from linepack.operators.dedup import keep_first
 from linepack.plans import lenient, strict
 from linepack.session import job_output_dir
-from linepack.streaming.common import (merge_into_buckets, read_feed, run_until_idle,
-                                       stream_checkpoint, try_read)
+from linepack.streaming.common import (bucket_of, merge_into_buckets, read_feed,
+                                       run_until_idle, stream_checkpoint, try_read)
 
 FEED = "well_failures_raw"
 
@@ -59,7 +59,8 @@ def company_totals_batch(batch_rows: DataFrame, batch_id: int, table: str, total
     """Apply one batch to the running per-company totals, then to the clean table.
 
     The totals change by the batch's new first rows minus the rows they
-    replace. Totals are stored as one version per batch id, and a batch whose
+    replace; only the clean table's buckets holding the batch's licences are
+    read. Totals are stored as one version per batch id, and a batch whose
     version exists is not applied again, so a replay never double counts.
     """
     spark = batch_rows.sparkSession
@@ -71,9 +72,11 @@ def company_totals_batch(batch_rows: DataFrame, batch_id: int, table: str, total
         if current is None:
             old = spark.createDataFrame([], firsts.schema)
         else:
-            old = current.select(*firsts.columns).join(
+            touched = [r[0] for r in firsts.select(bucket_of("licence_number")).distinct().collect()]
+            candidates = current.filter(F.col("_bucket").isin(touched)).select(*firsts.columns)
+            old = candidates.join(
                 firsts.select("licence_number"),
-                current["licence_number"].eqNullSafe(firsts["licence_number"]), "left_semi")
+                candidates["licence_number"].eqNullSafe(firsts["licence_number"]), "left_semi")
         winners = keep_first(old.unionByName(firsts), ["licence_number"], "load_seq")
         replaced = old.join(winners.select("load_seq"), "load_seq", "left_anti")
         added = winners.join(old.select("load_seq"), "load_seq", "left_anti")
