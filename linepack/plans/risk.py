@@ -216,6 +216,51 @@ def well_age_of(wells: DataFrame) -> DataFrame:
         F.min("age").alias("min_age_years"), F.max("age").alias("max_age_years"))
 
 
+def exposure_by_material_decade_of(segments: DataFrame, wells: DataFrame,
+                                   radius_km: float = RADIUS_KM,
+                                   max_abs_lat: float = MAX_ABS_LAT) -> DataFrame:
+    """Per pipe material and failure detection decade: segment-failure links within
+    ``radius_km`` and how many of the material's located segments they touch.
+
+    ``segments`` carries ``Pipe_Material``; wells without a detection date are left out.
+    """
+    s = segments.select("pipeline_id", "lat", "lon", F.col("Pipe_Material").alias("material"))
+    year = F.year("detection_date")
+    w = (wells.filter(F.col("detection_date").isNotNull())
+              .select(F.col("lat").alias("n_lat"), F.col("lon").alias("n_lon"),
+                      (year - F.pmod(year, F.lit(10))).cast("int").alias("decade")))
+    links = (pairs_within(s, w, radius_km, max_abs_lat=max_abs_lat)
+             .groupBy("material", "decade")
+             .agg(F.count(F.lit(1)).alias("failure_links"),
+                  F.countDistinct("pipeline_id").alias("exposed_segments")))
+    located = (s.filter(usable_point(F.col("lat"), F.col("lon"), max_abs_lat))
+                .groupBy("material").agg(F.count(F.lit(1)).alias("segments")))
+    return (links.join(located, links["material"].eqNullSafe(located["material"]))
+                 .select(links["material"], "decade", "segments", "exposed_segments", "failure_links",
+                         (F.col("exposed_segments") / F.col("segments")).alias("exposed_share")))
+
+
+def operator_scorecard_of(linked: DataFrame, licensees: DataFrame) -> DataFrame:
+    """Per registry operator code: segments, km, segment-failure links within 10 km
+    per 100 km of pipe, and the licensee's registered name and status.
+
+    The licensee list is a bounded reference table, so it is broadcast; status
+    text is trimmed and capitalised so its case and spacing variants agree.
+    """
+    per = linked.groupBy("BA_Code").agg(
+        F.count(F.lit(1)).alias("segments"),
+        F.coalesce(F.sum("segment_length_km"), F.lit(0.0)).alias("total_km"),
+        F.coalesce(F.sum("nearby_failures"), F.lit(0)).cast("bigint").alias("failure_links"))
+    names = F.broadcast(licensees.select(
+        "BA_Code", "Licensee_Name", F.initcap(F.trim("Licensee_Status")).alias("licensee_status")))
+    km = F.col("total_km")
+    return (per.join(names, "BA_Code", "left")
+               .select("BA_Code", "Licensee_Name", "licensee_status", "segments", "total_km",
+                       "failure_links",
+                       F.when(km != 0, F.col("failure_links") * F.lit(100.0) / km)
+                       .alias("links_per_100km")))
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -298,6 +343,18 @@ def risk_by_operator(spark: SparkSession, data_dir: str) -> DataFrame:
                .select("BA_Code", "Licensee_Name", "segments", "total_km", "exposed_segments"))
 
 
+def exposure_by_material_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failure links within 10 km per pipe material and detection decade."""
+    segments, wells = _clean(spark, data_dir, extra=["Pipe_Material"])
+    return exposure_by_material_decade_of(segments, wells)
+
+
+def operator_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failure links per 100 km of pipe for every registry operator code."""
+    return operator_scorecard_of(linked_segments(spark, data_dir),
+                                 read_table(spark, data_dir, "licensees"))
+
+
 def failure_trend_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     _, wells = _clean(spark, data_dir)
     return trend(wells, "year")

@@ -173,3 +173,38 @@ FROM (SELECT final_drill_date, (detection_date - final_drill_date) / 365.25 AS a
       WHERE final_drill_date IS NOT NULL AND detection_date IS NOT NULL) x
 GROUP BY 1
 """
+
+# Failure links within 10 km per pipe material and detection decade.
+EXPOSURE_BY_MATERIAL_DECADE_SQL = f"""
+WITH s AS ({_SEGS}),
+w AS (SELECT * FROM ({CLEAN_WELLS_LENIENT_SQL}) x WHERE detection_date IS NOT NULL),
+links AS (
+  SELECT s.Pipe_Material AS material,
+         CAST(year(w.detection_date) - year(w.detection_date) % 10 AS INTEGER) AS decade,
+         s.pipeline_id
+  FROM s, w
+  WHERE {usable('s.lat', 's.lon')} AND {usable('w.lat', 'w.lon')}
+    AND {haversine('s.lat', 's.lon', 'w.lat', 'w.lon')} <= 10
+), located AS (
+  SELECT Pipe_Material AS material, count(*) AS segments FROM s
+  WHERE {usable('lat', 'lon')} GROUP BY Pipe_Material
+)
+SELECT l.material, l.decade, located.segments, count(DISTINCT l.pipeline_id) AS exposed_segments,
+       count(*) AS failure_links, count(DISTINCT l.pipeline_id) / located.segments AS exposed_share
+FROM links l JOIN located ON l.material IS NOT DISTINCT FROM located.material
+GROUP BY l.material, l.decade, located.segments
+"""
+
+# Failure links per 100 km of pipe for every registry operator code.
+OPERATOR_SCORECARD_SQL = f"""
+SELECT l.BA_Code, n.Licensee_Name,
+       array_to_string(list_transform(string_split(lower(trim(n.Licensee_Status)), ' '),
+                                      lambda x: upper(x[1]) || x[2:]), ' ') AS licensee_status,
+       count(*) AS segments, coalesce(sum(segment_length_km), 0.0) AS total_km,
+       CAST(coalesce(sum(nearby_failures), 0) AS BIGINT) AS failure_links,
+       CASE WHEN coalesce(sum(segment_length_km), 0.0) <> 0
+            THEN coalesce(sum(nearby_failures), 0) * 100.0 / sum(segment_length_km) END
+         AS links_per_100km
+FROM ({_LINKED}) l LEFT JOIN licensees n ON l.BA_Code = n.BA_Code
+GROUP BY l.BA_Code, n.Licensee_Name, n.Licensee_Status
+"""

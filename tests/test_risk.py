@@ -24,6 +24,9 @@ CASES = [
     ("permit_trend", risk.permit_trend, risk_sql.PERMIT_TREND_SQL),
     ("report_lag_by_year", risk.report_lag_by_year, risk_sql.REPORT_LAG_BY_YEAR_SQL),
     ("well_age_at_failure", risk.well_age_at_failure, risk_sql.WELL_AGE_AT_FAILURE_SQL),
+    ("exposure_by_material_decade", risk.exposure_by_material_decade,
+     risk_sql.EXPOSURE_BY_MATERIAL_DECADE_SQL),
+    ("operator_scorecard", risk.operator_scorecard, risk_sql.OPERATOR_SCORECARD_SQL),
 ]
 
 
