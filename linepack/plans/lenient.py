@@ -58,6 +58,16 @@ WELL_COLUMNS = {
     "report_date": "report_date",
     "final_drill_date": "final_drill_date",
 }
+# Failure-list CSV headers after normalisation, mapped to the table's normalised names.
+WELL_CSV_HEADERS = {
+    "01.licence_number": "licence_number",
+    "03.licensee_name": "licensee_name",
+    "10.failure_top_depth_(mkb)": "failure_top_depth_mkb",
+    "11.failure_depth_bottom_(mkb)": "failure_bottom_depth_mkb",
+    "06.detection_date": "detection_date",
+    "07.report_date": "report_date",
+    "16.final_drill_date": "final_drill_date",
+}
 WELL_NUMERIC = ["failure_top_depth_mkb", "failure_bottom_depth_mkb", "lat", "lon"]
 WELL_DATES = ["detection_date", "report_date", "final_drill_date"]
 
@@ -68,6 +78,7 @@ WELL_OUTPUT = ["licence_number", "company_name"] + WELL_NUMERIC + WELL_DATES
 def _prepare(raw: DataFrame, columns: dict[str, str], order_by: str,
              extra: list[str]) -> DataFrame:
     df = normalize_columns(raw)
+    df = rename_columns(df, {c: WELL_CSV_HEADERS[c] for c in df.columns if c in WELL_CSV_HEADERS})
     extra_norm = [c.strip(" ").lower().replace(" ", "_") for c in extra]
     df = select_columns(df, [order_by] + list(columns) + extra_norm)
     df = df.select(col(order_by),

@@ -90,9 +90,26 @@ def scan_table(spark: SparkSession, source: str) -> DataFrame:
     return spark.table(source)
 
 
+def with_load_order(df: DataFrame, name: str = "load_seq") -> DataFrame:
+    """Add a dense 1..n position in file order to a freshly read file-source DataFrame.
+
+    Rows are ordered by file path, then split start, then position within the
+    split; each split is numbered on its own and offset by the row counts of
+    the splits before it, so no task numbers more than one split.
+    """
+    from linepack.operators.dedup import rank_in_group
+
+    keyed = df.withColumns({"_file": F.col("_metadata.file_path"),
+                            "_block": F.col("_metadata.file_block_start"),
+                            "_pos": F.monotonically_increasing_id()})
+    ranked = rank_in_group(keyed, [], ["_file", "_block", "_pos"], name,
+                           sub_bucket=F.struct("_file", "_block"))
+    return ranked.drop("_file", "_block", "_pos")
+
+
 def read_csv(spark: SparkSession, path: str, columns: list[str] | None = None,
              na_values: tuple[str, ...] | None = NA_TOKENS,
-             multi_line: bool = True) -> DataFrame:
+             multi_line: bool = True, load_order: str | None = None) -> DataFrame:
     """Load a CSV folder or file with a header line, keeping every value as text.
 
     No schema is inferred, so identifiers such as ``007`` stay text. Doubled
@@ -100,6 +117,8 @@ def read_csv(spark: SparkSession, path: str, columns: list[str] | None = None,
     as null and a quoted empty field (``""``) as ``''``. Values exactly equal
     to one of ``na_values`` then become null; pass ``None`` to keep them.
     A line whose fields are all empty is skipped by the CSV reader.
+    ``load_order`` names a column to add holding each row's 1-based position
+    in file order (files by path); without it no order is kept.
     """
     reader = (spark.read
               .option("header", True)
@@ -115,6 +134,8 @@ def read_csv(spark: SparkSession, path: str, columns: list[str] | None = None,
         reader = reader.schema(StructType([StructField(c, StringType()) for c in columns]))
         reader = reader.option("enforceSchema", False)
     df = reader.csv(path)
+    if load_order:
+        df = with_load_order(df, load_order)
     if na_values:
         df = df.select([
             F.when(F.col(f"`{c}`").isin(list(na_values)), F.lit(None).cast("string"))

@@ -62,3 +62,26 @@ def test_csv_keeps_awkward_text(spark):
     write_csv(df, out)
     back = read_csv(spark, out, columns=["k", "v"], na_values=None)
     assert sorted(back.collect(), key=repr) == sorted(df.collect(), key=repr)
+
+
+def test_csv_export_with_spreadsheet_headers_cleans_like_the_table(spark, sf001):
+    """A failure list delivered as several CSV files with spreadsheet-style headers
+    (made up here from the test table) cleans to the same rows as the table."""
+    from pyspark.sql import functions as F
+
+    headers = {"Licence_Number": "01.Licence Number", "Licensee_Name": "03.Licensee Name",
+               "Failure_Top_Depth_mKB": "10.Failure Top Depth (mKB)",
+               "Failure_Bottom_Depth_mKB": "11.Failure Depth Bottom (mKB)",
+               "Detection_Date": "06.Detection Date", "Report_Date": "07.Report Date",
+               "Final_Drill_Date": "16.Final Drill Date", "Approx_Lat": "Approx Lat",
+               "Approx_Lon": "Approx Lon"}
+    raw = read_table(spark, sf001, "well_failures_raw").orderBy("load_seq")
+    folder = tempfile.mkdtemp(prefix="csv-feed-")
+    for i, (lo, hi) in enumerate([(0, 300), (300, 650), (650, 10**9)]):
+        part = (raw.filter((F.col("load_seq") > lo) & (F.col("load_seq") <= hi))
+                   .select(*[F.col(c).alias(h) for c, h in headers.items()]))
+        write_csv(part.coalesce(1), os.path.join(folder, f"part{i}"))
+    df = read_csv(spark, os.path.join(folder, "*"), na_values=None, load_order="load_seq")
+    assert sorted(r.load_seq for r in df.select("load_seq").collect()) == list(range(1, 801))
+    got = lenient.clean_wells(df)
+    assert_same_rows(got, lenient_sql.CLEAN_WELLS_LENIENT_SQL, sf001)
