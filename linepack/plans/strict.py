@@ -114,9 +114,14 @@ def segment_permit_rule(permit: Column) -> Column:
              .when(~permit.rlike(SLASH_DATE), F.lit("shape")))
 
 
-def segments_before_permit_rules(raw: DataFrame, order_by: str = "load_seq") -> DataFrame:
-    """Registry rows after row ids, dedup and blank-licence deletion, still as text."""
-    df = with_row_id(raw, order_by, "Row_ID")
+def segments_before_permit_rules(raw: DataFrame, order_by: str = "load_seq",
+                                 row_ids: bool = True) -> DataFrame:
+    """Registry rows after dedup and blank-licence deletion, still as text.
+
+    ``row_ids`` first numbers all raw rows in load order (``Row_ID``); audits
+    that never show the id skip that pass.
+    """
+    df = with_row_id(raw, order_by, "Row_ID") if row_ids else raw
     df = keep_first(df, ["Pipeline_Licence_Segment_Id"], order_by)
     return df.filter(~is_blank(col("Licence_Number")))
 
@@ -201,9 +206,11 @@ def clean_segments(raw: DataFrame, rescue_dates: bool = False) -> DataFrame:
 # ---------------------------------------------------------------- failures
 
 
-def wells_before_date_rules(raw: DataFrame, order_by: str = "load_seq") -> DataFrame:
-    """Failure rows after row ids, dedup, blank-licence and blank-depth deletion, as text."""
-    df = with_row_id(raw, order_by, "Row_ID")
+def wells_before_date_rules(raw: DataFrame, order_by: str = "load_seq",
+                            row_ids: bool = True) -> DataFrame:
+    """Failure rows after dedup, blank-licence and blank-depth deletion, as text
+    (with load-order ``Row_ID`` unless ``row_ids`` is false)."""
+    df = with_row_id(raw, order_by, "Row_ID") if row_ids else raw
     df = keep_first(df, ["Licence_Number"], order_by)
     df = df.filter(~is_blank(col("Licence_Number")))
     for c in WELL_DEPTHS:
@@ -285,7 +292,7 @@ def audit_permit_dates(raw: DataFrame) -> DataFrame:
     """Rows the strict permit-date rules delete, with the rule that deletes each."""
     df = segments_before_permit_rules(
         raw.select("load_seq", "Pipeline_Licence_Segment_Id", "Licence_Number",
-                   "Permit_Approval_Date"))
+                   "Permit_Approval_Date"), row_ids=False)
     return (df.withColumn("rule", segment_permit_rule(col("Permit_Approval_Date")))
               .filter(F.col("rule").isNotNull())
               .select("Pipeline_Licence_Segment_Id", "load_seq", "Permit_Approval_Date", "rule"))
@@ -294,7 +301,7 @@ def audit_permit_dates(raw: DataFrame) -> DataFrame:
 def audit_well_dates(raw: DataFrame) -> DataFrame:
     """Rows the strict well-date rules delete, naming the first failing date column."""
     df = wells_before_date_rules(
-        raw.select("load_seq", "Licence_Number", *WELL_DEPTHS, *WELL_DATES))
+        raw.select("load_seq", "Licence_Number", *WELL_DEPTHS, *WELL_DATES), row_ids=False)
     first_bad = F.lit(None).cast("string")
     value = F.lit(None).cast("string")
     for c in reversed(WELL_DATES):
@@ -310,7 +317,7 @@ def invalid_wall_thickness(raw: DataFrame) -> DataFrame:
     """Distinct non-numeric wall thickness values the strict decimal cast would reject."""
     df = segments_before_permit_rules(
         raw.select("load_seq", "Pipeline_Licence_Segment_Id", "Licence_Number",
-                   "Pipe_Wall_Thickness"))
+                   "Pipe_Wall_Thickness"), row_ids=False)
     df = df.select(replace_blank(col("Pipe_Wall_Thickness"), "0").alias("Pipe_Wall_Thickness_mm"))
     return invalid_values(df, "Pipe_Wall_Thickness_mm", SIGNED_NUMBER)
 
