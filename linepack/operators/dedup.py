@@ -68,8 +68,15 @@ def rank_in_group(df: DataFrame, keys: list[str], order_by: str | list[str],
                .drop(*group, "_local", "_before"))
 
 
-def with_row_id(df: DataFrame, order_by: str, name: str = "Row_ID") -> DataFrame:
-    """Add a dense 1..n id following ``order_by`` (an integer column) over the whole table."""
+def with_row_id(df: DataFrame, order_by: str | None, name: str = "Row_ID") -> DataFrame:
+    """Add a dense 1..n id following ``order_by`` (an integer column) over the whole table.
+
+    With ``order_by=None`` the id follows file order; ``df`` must then come
+    straight from a file source, whose hidden ``_metadata`` column gives it.
+    """
+    if order_by is None:
+        from linepack.sources.tables import with_load_order
+        return with_load_order(df, name)
     return rank_in_group(df, [], order_by, name)
 
 

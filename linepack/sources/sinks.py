@@ -19,19 +19,30 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     return path
 
 
+def _is_path(target: str) -> bool:
+    return "/" in target or ":" in target
+
+
 def clone_table(spark: SparkSession, source: DataFrame, target: str) -> int:
     """Copy schema and rows of ``source`` to a new table; fail if ``target`` exists.
 
-    Returns the number of rows in the written table.
+    ``target`` is a folder path, or a catalog table name (no ``/``). Returns
+    the number of rows in the written table.
     """
-    source.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target).count()
+    if _is_path(target):
+        source.write.mode("errorifexists").parquet(target)
+        return spark.read.parquet(target).count()
+    source.write.mode("errorifexists").format("parquet").saveAsTable(target)
+    return spark.table(target).count()
 
 
 def reload_table(spark: SparkSession, source: DataFrame, target: str) -> int:
-    """Replace the whole content of ``target`` with the rows of ``source``."""
-    source.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target).count()
+    """Replace the whole content of ``target`` (path or catalog table) with ``source``'s rows."""
+    if _is_path(target):
+        source.write.mode("overwrite").parquet(target)
+        return spark.read.parquet(target).count()
+    source.write.mode("overwrite").format("parquet").saveAsTable(target)
+    return spark.table(target).count()
 
 
 def write_csv(df: DataFrame, path: str) -> str:

@@ -85,3 +85,21 @@ def test_csv_export_with_spreadsheet_headers_cleans_like_the_table(spark, sf001)
     assert sorted(r.load_seq for r in df.select("load_seq").collect()) == list(range(1, 801))
     got = lenient.clean_wells(df)
     assert_same_rows(got, lenient_sql.CLEAN_WELLS_LENIENT_SQL, sf001)
+
+
+def test_row_ids_in_file_order_without_an_order_column(spark, sf001):
+    from linepack.operators.dedup import with_row_id
+    raw = spark.read.parquet(os.path.join(sf001, "segments_raw.parquet"))
+    ids = with_row_id(raw, None).select("load_seq", "Row_ID")
+    expected = read_table(spark, sf001, "segments_raw").select("load_seq").orderBy("load_seq")
+    by_seq = [r.Row_ID for r in ids.orderBy("load_seq").collect()]
+    assert by_seq == list(range(1, expected.count() + 1))
+
+
+def test_clone_to_a_catalog_table(spark, sf001):
+    import uuid
+    name = f"clone_{uuid.uuid4().hex[:8]}"
+    src = read_table(spark, sf001, "licensees")
+    assert clone_table(spark, src, name) == src.count()
+    with pytest.raises(AnalysisException):
+        clone_table(spark, src, name)
