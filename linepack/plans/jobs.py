@@ -106,10 +106,12 @@ def run_strict(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
 
 
 def lenient_cleaning_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole lenient job: profile, clean, export as CSV, summarise failures by company."""
     return run_lenient(spark, data_dir, job_output_dir(spark, "lenient_cleaning_run", data_dir))
 
 
 def strict_cleaning_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole strict job: working copies, audits, checked typed tables, quarantines."""
     return run_strict(spark, data_dir, job_output_dir(spark, "strict_cleaning_run", data_dir))
 
 

@@ -166,5 +166,6 @@ def segment_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def change_feed_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per monthly extract: changes by kind, redeliveries and changes for unknown segments."""
     return feed_summary(read_table(spark, data_dir, "segment_updates"),
                         read_table(spark, data_dir, "segments_raw"))

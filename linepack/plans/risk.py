@@ -356,25 +356,30 @@ def operator_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failure_trend_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned failures per detection year with the change from the previous year present."""
     _, wells = _clean(spark, data_dir)
     return trend(wells, "year")
 
 
 def failure_trend_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned failures per detection decade with the change from the previous decade present."""
     _, wells = _clean(spark, data_dir)
     return trend(wells, "decade")
 
 
 def permit_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segments and km permitted per year with the running km total."""
     segments = lenient.clean_segments(read_table(spark, data_dir, "segments_raw"))
     return permit_trend_of(segments)
 
 
 def report_lag_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from detection to report per detection year."""
     _, wells = _clean(spark, data_dir)
     return report_lag_of(wells)
 
 
 def well_age_at_failure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Well age at failure detection per drilling decade."""
     _, wells = _clean(spark, data_dir)
     return well_age_of(wells)

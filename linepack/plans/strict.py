@@ -389,14 +389,17 @@ def strict_rejected_wells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_permit_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry rows the strict permit-date rules delete, with the deleting rule."""
     return audit_permit_dates(read_table(spark, data_dir, "segments_raw"))
 
 
 def audit_well_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failure rows the strict date rules delete, with the first failing date column."""
     return audit_well_dates(read_table(spark, data_dir, "well_failures_raw"))
 
 
 def invalid_wall_thickness_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct wall thickness texts the strict decimal cast would reject."""
     return invalid_wall_thickness(read_table(spark, data_dir, "segments_raw"))
 
 

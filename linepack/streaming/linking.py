@@ -58,6 +58,7 @@ def link_stream(spark: SparkSession, segments: DataFrame, feed_dir: str, out: st
 
 
 def stream_link_new_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link each arriving failure to clean segments within 10 km."""
     segments = lenient.clean_segments(read_table(spark, data_dir, "segments_raw"))
     out = job_output_dir(spark, "stream_link_new_failures", data_dir)
     return link_stream(spark, segments, data_dir, out,

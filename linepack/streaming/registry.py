@@ -43,6 +43,7 @@ def registry_stream(spark: SparkSession, clean: DataFrame, feed_dir: str, out: s
 
 
 def stream_registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the stored clean registry merged with the registry change feed."""
     clean = lenient.clean_segments(read_table(spark, data_dir, "segments_raw"))
     out = job_output_dir(spark, "stream_registry_upsert", data_dir)
     return registry_stream(spark, clean, data_dir, out,

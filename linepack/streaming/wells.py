@@ -183,16 +183,20 @@ def _run(spark, data_dir, job, fn):
 
 
 def stream_clean_wells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the lenient clean failure table merged with the failure feed."""
     return _run(spark, data_dir, "stream_clean_wells", clean_wells_stream)
 
 
 def stream_failures_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running failure count and mean top depth per company over the failure feed."""
     return _run(spark, data_dir, "stream_failures_by_company", failures_by_company_stream)
 
 
 def stream_failures_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failure rows, distinct licences and backfilled reports per UTC day of arrival."""
     return _run(spark, data_dir, "stream_failures_per_day", failures_per_day_stream)
 
 
 def stream_quarantine_wells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the failure feed into accepted rows and a quarantine with the reason."""
     return _run(spark, data_dir, "stream_quarantine_wells", quarantine_stream)
