@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from linepack.operators.columns import describe_schema
 from linepack.operators.profiling import null_counts, table_shape
 from linepack.plans import lenient, strict
 from linepack.plans.profiles import duplicate_keys
@@ -53,7 +54,10 @@ def run_lenient(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     well_raw = read_table(spark, data_dir, "well_failures_raw")
     shapes = table_shape(seg_raw, "segments_raw").unionByName(table_shape(well_raw, "well_failures_raw"))
     nulls = null_counts(seg_raw, "segments_raw").unionByName(null_counts(well_raw, "well_failures_raw"))
+    columns = (describe_schema(spark, seg_raw).withColumn("table", F.lit("segments_raw"))
+               .unionByName(describe_schema(spark, well_raw).withColumn("table", F.lit("well_failures_raw"))))
     write_table(shapes, f"{out_dir}/profile_shapes")
+    write_table(columns, f"{out_dir}/profile_columns")
     write_table(nulls, f"{out_dir}/profile_null_counts")
     write_csv(lenient.clean_segments(seg_raw), f"{out_dir}/pipelines_clean")
     write_csv(lenient.clean_wells(well_raw), f"{out_dir}/wells_clean")
@@ -85,6 +89,11 @@ def run_strict(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     seg_mod = spark.read.parquet(f"{out_dir}/work/pipelines_mod")
     well_mod = spark.read.parquet(f"{out_dir}/work/well_failures_mod")
     write_table(strict.invalid_wall_thickness(seg_mod), f"{out_dir}/audit_wall_thickness")
+    write_table(duplicate_keys(seg_mod.select("Pipeline_Licence_Segment_Id", "load_seq"),
+                               ["Pipeline_Licence_Segment_Id"], "load_seq"),
+                f"{out_dir}/audit_duplicate_segments")
+    write_table(duplicate_keys(well_mod.select("Licence_Number", "load_seq"), ["Licence_Number"],
+                               "load_seq"), f"{out_dir}/audit_duplicate_licences")
     seg_typed = strict.typed_segments(seg_mod)
     well_typed = strict.typed_wells(well_mod)
     seg_checked = strict.check_casts(seg_typed, "pipelines")

@@ -26,7 +26,7 @@ from linepack.functions.dates import (ISO_DATE, MONTH_NAME_DATE, SERIAL_DAY, SLA
 from linepack.functions.numbers import (SIGNED_NUMBER, UNSIGNED_NUMBER, to_decimal,
                                         to_rounded_int)
 from linepack.functions.text import col, first_token, is_blank, null_invalid, replace_blank
-from linepack.operators.columns import drop_columns, rename_columns
+from linepack.operators.columns import describe_schema, drop_columns, rename_columns
 from linepack.operators.dedup import keep_first, with_row_id
 from linepack.operators.profiling import duplicate_keys, invalid_values
 from linepack.session import job_output_dir
@@ -354,9 +354,16 @@ def _write_checked(spark: SparkSession, typed: DataFrame, table: str, out: str)
 
 
 def clean_segments_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Strict registry: checked, written (replacing earlier output) and returned."""
+    """Strict registry: checked, written (replacing earlier output) and returned.
+
+    Beside the table it writes the duplicate segment ids found before dedup and
+    the distinct wall thickness texts the decimal cast would reject.
+    """
     raw = read_table(spark, data_dir, "segments_raw")
     out = job_output_dir(spark, "clean_segments_strict", data_dir)
+    key = "Pipeline_Licence_Segment_Id"
+    write_table(duplicate_keys(raw.select(key, "load_seq"), [key], "load_seq"), out + "_duplicates")
+    write_table(invalid_wall_thickness(raw), out + "_invalid_wall_thickness")
     return _write_checked(spark, typed_segments(raw), "pipelines", out)
 
 
@@ -368,10 +375,18 @@ def clean_segments_strict_rescued(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def clean_wells_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Strict failure list: checked, written (replacing earlier output) and returned."""
+    """Strict failure list: checked, written (replacing earlier output) and returned.
+
+    Beside the table it writes the duplicate licences found before dedup and
+    the description (position, name, type, nullability) of the written table.
+    """
     raw = read_table(spark, data_dir, "well_failures_raw")
     out = job_output_dir(spark, "clean_wells_strict", data_dir)
-    return _write_checked(spark, typed_wells(raw), "wells", out)
+    write_table(duplicate_keys(raw.select("Licence_Number", "load_seq"), ["Licence_Number"],
+                               "load_seq"), out + "_duplicates")
+    written = _write_checked(spark, typed_wells(raw), "wells", out)
+    write_table(describe_schema(spark, written), out + "_schema")
+    return written
 
 
 def strict_rejected_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,3 +103,21 @@ def test_clone_to_a_catalog_table(spark, sf001):
     assert clone_table(spark, src, name) == src.count()
     with pytest.raises(AnalysisException):
         clone_table(spark, src, name)
+
+
+def test_runs_write_their_reports(spark, sf001):
+    from linepack.session import job_output_dir
+    jobs.lenient_cleaning_run(spark, sf001).count()
+    out = job_output_dir(spark, "lenient_cleaning_run", sf001)
+    cols = spark.read.parquet(f"{out}/profile_columns")
+    assert cols.filter("table = 'segments_raw'").count() == 43
+    assert spark.read.parquet(f"{out}/profile_null_counts").count() == 43 + 13
+    jobs.strict_cleaning_run(spark, sf001).count()
+    out = job_output_dir(spark, "strict_cleaning_run", sf001)
+    dups = spark.read.parquet(f"{out}/audit_duplicate_segments")
+    assert dups.count() > 0 and set(dups.columns) == {"Pipeline_Licence_Segment_Id", "count_dup",
+                                                       "first_load_seq"}
+    from linepack.plans import strict
+    strict.clean_wells_strict(spark, sf001)
+    schema = spark.read.parquet(job_output_dir(spark, "clean_wells_strict", sf001) + "_schema")
+    assert schema.count() == 10
