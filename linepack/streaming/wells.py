@@ -119,10 +119,13 @@ def failures_per_day_stream(spark: SparkSession, feed_dir: str, out: str, checkp
     is ever dropped); each trigger replaces its stored result.
     """
     feed = read_feed(spark, feed_dir, FEED, max_files_per_trigger)
-    day = F.timestamp_seconds(F.floor(F.unix_seconds("Received_At") / 86400) * 86400)
+    epoch_day = F.floor(F.unix_seconds("Received_At") / 86400)
     report = parse_month_name_date(null_na_tokens(col("Report_Date")), LENIENT_PIVOT)
-    stamped = feed.withColumn("day_start", day).withColumn("report_date", report)
-    backfilled = F.datediff(F.to_date(F.col("day_start")), F.col("report_date")) > 365
+    stamped = (feed.withColumn("day_start", F.timestamp_seconds(epoch_day * 86400))
+                   .withColumn("report_date", report))
+    # The UTC calendar date of the day, independent of the session time zone.
+    day_date = F.date_from_unix_date(F.floor(F.unix_seconds("day_start") / 86400).cast("int"))
+    backfilled = F.datediff(day_date, F.col("report_date")) > 365
     counts = stamped.groupBy("day_start").agg(
         F.count(F.lit(1)).alias("received"),
         F.sum(F.when(backfilled, F.lit(1)).otherwise(F.lit(0))).cast("bigint").alias("backfilled"))

@@ -124,3 +124,18 @@ def test_stream_links_equal_batch(spark, sf001, out):
 def test_registered_stream_jobs_run(spark, sf001):
     n = duckdb_rows("SELECT count(*) FROM well_failures_raw", sf001)[1][0][0]
     assert wells.stream_quarantine_wells(spark, sf001).count() < n
+
+
+def test_per_day_counts_do_not_depend_on_session_time_zone(spark, sf001, out):
+    feed = _split_feed(sf001, "well_failures_raw", 2, None)
+    spark.conf.set("spark.sql.session.timeZone", "America/Edmonton")
+    try:
+        got = wells.failures_per_day_stream(spark, feed, out, os.path.join(out, "ck"))
+        rows = {(r.day_start.timestamp(), r.received, r.distinct_licences, r.backfilled)
+                for r in got.collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    _, want = duckdb_rows(PER_DAY_SQL, sf001)
+    import datetime as dt
+    expected = {(w[0].replace(tzinfo=dt.timezone.utc).timestamp(), w[1], w[2], w[3]) for w in want}
+    assert rows == expected
