@@ -9,9 +9,9 @@ longitudes wrap at the antimeridian.
 
 Two join strategies, chosen by a checked size:
 
-* when the ``near`` side has at most ``broadcast_rows`` usable points, its
-  nine-fold copy is broadcast and the ``base`` side is probed where it lies,
-  split by input partitions, so dense areas cause no skew;
+* when the ``near`` side has at most ``broadcast_rows`` usable points, it is
+  broadcast once and each ``base`` row probes its nine neighbour cells where
+  it lies, spread evenly over the partitions, so dense areas cause no skew;
 * otherwise both sides are shuffled on the cell. Dense areas would put all
   their candidate pairs in one task, and such a partition is small in bytes,
   so adaptive skew handling would not notice it. The work of each cell (base
@@ -66,7 +66,7 @@ def neighbour_cells(df: DataFrame, radius_km: float, max_abs_lat: float) -> Data
 
 # Candidate pairs one task evaluates at most in a dense cell before the cell is split.
 MAX_CELL_WORK = 2_000_000
-# Usable near-side points up to which the near side is broadcast (nine copies each).
+# Usable near-side points up to which the near side is broadcast (a few tens of MB).
 BROADCAST_ROWS = 200_000
 
 CELL = ["_cell_lat", "_cell_lon"]
@@ -107,15 +107,18 @@ def pairs_within(base: DataFrame, near: DataFrame, radius_km: float,
     b = with_cell(base.filter(usable_point(F.col(base_lat), F.col(base_lon), max_abs_lat)),
                   base_lat, base_lon, radius_km, max_abs_lat)
     near_usable = near.filter(usable_point(F.col(near_lat), F.col(near_lon), max_abs_lat))
-    n = neighbour_cells(with_cell(near_usable, near_lat, near_lon, radius_km, max_abs_lat),
-                        radius_km, max_abs_lat)
+    n = with_cell(near_usable, near_lat, near_lon, radius_km, max_abs_lat)
     if broadcast_rows > 0 and near_usable.count() <= broadcast_rows:
-        # Pair work is CPU-bound and far larger than the rows' bytes, so the
-        # probe side is spread evenly over all shuffle partitions rather than
-        # left to size-based coalescing.
+        # Each near point is broadcast once; every base row probes its nine
+        # neighbour cells in place, so nothing is copied over the network
+        # nine times. Pair work is CPU-bound and far larger than the rows'
+        # bytes, so the probe side is spread evenly over all shuffle
+        # partitions rather than left to size-based coalescing.
         parts = int(base.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        joined = b.repartition(parts).join(F.broadcast(n), CELL, "inner")
+        probes = neighbour_cells(b.repartition(parts), radius_km, max_abs_lat)
+        joined = probes.join(F.broadcast(n), CELL, "inner")
     else:
+        n = neighbour_cells(n, radius_km, max_abs_lat)
         b, n = salted(b, n, max_cell_work)
         joined = b.join(n, CELL + ["_salt"], "inner")
     d = haversine_km(F.col(base_lat), F.col(base_lon), F.col(near_lat), F.col(near_lon))

@@ -1,8 +1,9 @@
 """Link each arriving well failure to clean segments within 10 km.
 
-The clean segments are stored once, partitioned by one-degree latitude band.
+The clean segments are stored once, partitioned by 0.1-degree latitude band.
 Each micro-batch reads only the bands its failures can reach (a 10 km radius
-spans less than a band), so a small batch never scans the whole registry.
+spans less than a band, about 11 km), so a small batch never scans the whole
+registry.
 """
 
 from __future__ import annotations
@@ -20,8 +21,16 @@ from linepack.streaming.common import read_feed, run_until_idle, stream_checkpoi
 LINK_COLUMNS = ["load_seq", "nearby_segments", "nearest_pipeline_id", "nearest_km"]
 
 
+# Latitude bands per degree in the stored segment table.
+BANDS_PER_DEGREE = 10
+
+
+def lat_band(lat):
+    return F.floor(lat * F.lit(BANDS_PER_DEGREE)).cast("int")
+
+
 def store_segments_by_band(segments: DataFrame, path: str) -> None:
-    band = F.floor(F.col("lat")).cast("int")
+    band = lat_band(F.col("lat"))
     write_table(segments.select("pipeline_id", "lat", "lon").withColumn("lat_band", band), path,
                 partition_by=["lat_band"])
 
@@ -30,7 +39,7 @@ def link_batch(batch_rows: DataFrame, batch_id: int, segments_path: str, out: st
     """Nearest segments for one batch, written to the batch's own folder (replay-safe)."""
     spark = batch_rows.sparkSession
     usable = batch_rows.filter(usable_point(F.col("lat"), F.col("lon")))
-    bands = sorted({b + d for (b,) in usable.select(F.floor("lat").cast("int")).distinct().collect()
+    bands = sorted({b + d for (b,) in usable.select(lat_band(F.col("lat"))).distinct().collect()
                     for d in (-1, 0, 1)})
     stored = try_read(spark, segments_path)
     if stored is None or not bands:
