@@ -94,3 +94,28 @@ def dedup_keep_first(df: DataFrame, keys: list[str], order_by: str,
     if return_removed:
         return removed_duplicates(df, keys, order_by)
     return keep_first(df, keys, order_by)
+
+
+def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
+    """Add the 1-based position of every row in ``order`` (which must be unique).
+
+    For orders with many ties in their leading columns, where sub-buckets
+    would not split the work. The rows are sorted once (range partitioning on
+    the full, unique order splits even a huge tie group), checkpointed to the
+    session's checkpoint folder so partition layout and row order are fixed,
+    numbered inside each partition and offset by the sizes of the partitions
+    before it (a table of one row per partition, broadcast).
+    """
+    from linepack.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    ordered = df.orderBy(*order).checkpoint()
+    numbered = (ordered.withColumn("_mid", F.monotonically_increasing_id())
+                       .withColumn("_part", F.shiftright(F.col("_mid"), 33))
+                       .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))))
+    sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n"))
+                           .alias("_offset"))
+    return (numbered.join(F.broadcast(offsets), "_part")
+                    .withColumn(name, (F.col("_offset") + F.col("_pos") + 1).cast("bigint"))
+                    .drop("_mid", "_part", "_pos", "_offset"))

@@ -50,3 +50,15 @@ def test_hot_key_rank_is_exact_and_split(spark):
     firsts = keep_first(df, ["k"], "seq")
     assert firsts.count() == 20001
     assert firsts.filter("k = 'hot'").first().seq == 0
+
+
+def test_global_rank_with_one_huge_tie_group(spark):
+    from linepack.operators.dedup import global_rank
+    # Made-up scores: a third of the rows share one score.
+    df = spark.range(0, 9000).select(
+        F.format_string("S%05d", F.col("id")).alias("sid"),
+        F.when(F.col("id") % 3 == 0, F.lit(0.5)).otherwise(F.col("id") / 9000.0).alias("score"))
+    ranked = global_rank(df, [F.col("score").desc(), F.col("sid").asc()], "r")
+    got = [(r.sid, r.r) for r in ranked.collect()]
+    expected = sorted(((r.sid, r.score) for r in df.collect()), key=lambda t: (-t[1], t[0]))
+    assert sorted(got, key=lambda t: t[1]) == [(sid, i + 1) for i, (sid, _) in enumerate(expected)]
