@@ -91,3 +91,14 @@ FROM (SELECT {na('Licensee_Name')} AS company_name,
 WHERE company_name IS NOT NULL
 GROUP BY company_name
 """
+
+# Failure rows received per UTC day, distinct licences, and reports older than 365 days.
+FAILURES_PER_DAY_SQL = f"""
+SELECT CAST(to_timestamp(floor(epoch(Received_At) / 86400) * 86400) AS TIMESTAMP) AS day_start,
+       count(*) AS received,
+       count(DISTINCT CASE WHEN Licence_Number <> '' THEN Licence_Number END) AS distinct_licences,
+       count_if(coalesce(CAST(to_timestamp(floor(epoch(Received_At) / 86400) * 86400) AS DATE)
+                         - rd > 365, false)) AS backfilled
+FROM (SELECT *, {month_date(na('Report_Date'), 69)} AS rd FROM well_failures_raw) w
+GROUP BY 1
+"""

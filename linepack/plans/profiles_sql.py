@@ -123,3 +123,21 @@ def raw_null_counts_sql(segment_columns: list[tuple[str, bool]],
 RAW_NULL_COUNTS_SQL = raw_null_counts_sql(
     [(c, c != "load_seq") for c in SEGMENTS_RAW_COLUMNS],
     [(c, c not in ("load_seq", "Received_At")) for c in WELL_FAILURES_RAW_COLUMNS])
+
+# How each raw column name normalises, and whether two names of a table collide.
+NORMALIZED_HEADERS_SQL = """
+SELECT table_name AS "table", CAST(ordinal_position AS INTEGER) AS position,
+       column_name AS original, normalized,
+       count(*) OVER (PARTITION BY table_name, normalized) > 1 AS collides
+FROM (SELECT table_name, ordinal_position, column_name,
+             replace(lower(trim(column_name, ' ')), ' ', '_') AS normalized
+      FROM information_schema.columns
+      WHERE table_name IN ('segments_raw', 'well_failures_raw')) c
+"""
+
+# Rows written to each working table: all raw rows.
+WORKING_TABLE_ROWS_SQL = """
+SELECT 'pipelines_mod' AS "table", count(*) AS rows FROM segments_raw
+UNION ALL
+SELECT 'well_failures_mod', count(*) FROM well_failures_raw
+"""

@@ -194,3 +194,29 @@ SELECT "table", "column", value, count(*) AS rows FROM (
 ) e
 GROUP BY "table", "column", value
 """
+
+# Every raw failure row judged alone (no dedup) that the strict rules would reject, with the reason.
+QUARANTINE_WELLS_SQL = f"""
+SELECT load_seq,
+       CASE WHEN {_blank('Licence_Number')} THEN 'licence'
+            WHEN {_blank('Failure_Top_Depth_mKB')} THEN 'top_depth'
+            WHEN {_blank('Failure_Bottom_Depth_mKB')} THEN 'bottom_depth'
+            {' '.join(f"WHEN {_date_bad(c)} THEN {quote(c.lower())}" for c in _DATES)}
+       END AS reason
+FROM well_failures_raw
+WHERE {_blank('Licence_Number')} OR {_blank('Failure_Top_Depth_mKB')}
+   OR {_blank('Failure_Bottom_Depth_mKB')} OR {' OR '.join(_date_bad(c) for c in _DATES)}
+"""
+
+# One row per table of the strict run: raw rows, keys seen more than once, clean rows.
+STRICT_CLEANING_RUN_SQL = f"""
+SELECT 'pipelines' AS "table", (SELECT count(*) FROM segments_raw) AS raw_rows,
+       (SELECT count(*) FROM (SELECT Pipeline_Licence_Segment_Id FROM segments_raw
+                               GROUP BY 1 HAVING count(*) > 1) d) AS duplicate_keys,
+       (SELECT count(*) FROM ({CLEAN_SEGMENTS_STRICT_SQL}) c) AS clean_rows
+UNION ALL
+SELECT 'wells', (SELECT count(*) FROM well_failures_raw),
+       (SELECT count(*) FROM (SELECT Licence_Number FROM well_failures_raw
+                               GROUP BY 1 HAVING count(*) > 1) d),
+       (SELECT count(*) FROM ({CLEAN_WELLS_STRICT_SQL}) c)
+"""

@@ -121,3 +121,10 @@ def test_runs_write_their_reports(spark, sf001):
     strict.clean_wells_strict(spark, sf001)
     schema = spark.read.parquet(job_output_dir(spark, "clean_wells_strict", sf001) + "_schema")
     assert schema.count() == 10
+
+
+def test_run_summaries_match_sql(spark, sf001):
+    from linepack.plans import profiles_sql, strict_sql
+    assert_same_rows(jobs.strict_cleaning_run(spark, sf001), strict_sql.STRICT_CLEANING_RUN_SQL, sf001)
+    assert_same_rows(jobs.reload_working_tables(spark, sf001), profiles_sql.WORKING_TABLE_ROWS_SQL, sf001)
+    assert_same_rows(jobs.clone_working_tables(spark, sf001), profiles_sql.WORKING_TABLE_ROWS_SQL, sf001)

@@ -22,6 +22,7 @@ CASES = [
     ("removed_well_duplicates", profiles.removed_well_duplicates,
      profiles_sql.REMOVED_WELL_DUPLICATES_SQL),
     ("assign_row_ids", profiles.assign_row_ids, profiles_sql.ASSIGN_ROW_IDS_SQL),
+    ("normalized_headers", profiles.normalized_headers, profiles_sql.NORMALIZED_HEADERS_SQL),
 ]
 
 

@@ -68,17 +68,7 @@ def test_stream_company_totals_equal_batch(spark, folder, out, request):
     assert_same_rows(again, lenient_sql.FAILURES_BY_COMPANY_SQL, sf001)
 
 
-PER_DAY_SQL = f"""
-SELECT CAST(to_timestamp(floor(epoch(Received_At) / 86400) * 86400) AS TIMESTAMP) AS day_start,
-       count(*) AS received,
-       count(DISTINCT CASE WHEN Licence_Number <> '' THEN Licence_Number END) AS distinct_licences,
-       count_if(coalesce(CAST(to_timestamp(floor(epoch(Received_At) / 86400) * 86400) AS DATE)
-                         - rd > 365, false)) AS backfilled
-FROM (SELECT *, {__import__('linepack.plans.duckdb_sql', fromlist=['x']).month_date(
-    __import__('linepack.plans.duckdb_sql', fromlist=['x']).na('Report_Date'), 69)} AS rd
-      FROM well_failures_raw) w
-GROUP BY 1
-"""
+PER_DAY_SQL = lenient_sql.FAILURES_PER_DAY_SQL
 
 
 def test_stream_per_day_counts(spark, sf001, out):
@@ -88,9 +78,7 @@ def test_stream_per_day_counts(spark, sf001, out):
     assert_same_rows(got, PER_DAY_SQL, sf001)
 
 
-QUARANTINE_SQL = strict_sql.STRICT_REJECTED_WELLS_SQL.replace(
-    "CASE WHEN rn > 1 THEN 'duplicate'", "CASE WHEN false THEN 'duplicate'").replace(
-    "SELECT * FROM why", "SELECT load_seq, reason FROM why")
+QUARANTINE_SQL = strict_sql.QUARANTINE_WELLS_SQL
 
 
 def test_stream_quarantine(spark, sf001, out):
