@@ -128,3 +128,15 @@ def test_run_summaries_match_sql(spark, sf001):
     assert_same_rows(jobs.strict_cleaning_run(spark, sf001), strict_sql.STRICT_CLEANING_RUN_SQL, sf001)
     assert_same_rows(jobs.reload_working_tables(spark, sf001), profiles_sql.WORKING_TABLE_ROWS_SQL, sf001)
     assert_same_rows(jobs.clone_working_tables(spark, sf001), profiles_sql.WORKING_TABLE_ROWS_SQL, sf001)
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf001, capsys):
+    from linepack.__main__ import job_functions, main
+    names = set(job_functions())
+    assert {"clean_segments_lenient", "inspection_priority", "stream_clean_wells",
+            "failures_by_company", "audit_permit_dates"} <= names
+    main(["--list"])
+    assert "link_failures" in capsys.readouterr().out.split()
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "hotspots")
+    main(["failure_hotspots", sf001, "--out", out])
+    assert spark.read.parquet(out).count() > 0
