@@ -44,6 +44,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return norm.distinct()
 
 
+def _differ(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two edge sets (no repeats) differ, in one job: a full outer join
+    on the edge that stops at the first edge present on one side only."""
+    joined = (a.withColumn("_in_a", F.lit(True))
+               .join(b.withColumn("_in_b", F.lit(True)), ["u", "v"], "full_outer"))
+    return joined.filter(F.col("_in_a").isNull() | F.col("_in_b").isNull()).limit(1).count() > 0
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
@@ -56,8 +64,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
               .checkpoint())
     for _ in range(MAX_ROUNDS):
         after_large = _large_star(e).checkpoint()
-        changed = (after_large.exceptAll(e).limit(1).count() > 0
-                   or e.exceptAll(after_large).limit(1).count() > 0)
+        changed = _differ(e, after_large)
         e = _small_star(after_large).checkpoint()
         if not changed:
             break
