@@ -82,8 +82,8 @@ def copy_to_working(spark: SparkSession, data_dir: str, work_dir: str) -> DataFr
 def run_strict(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """The whole strict job; returns raw, duplicate and clean row counts per table.
 
-    Both cast checks run before either typed table is written, so a failing
-    check leaves both earlier outputs in place.
+    Both typed tables are staged and checked before either is published, so
+    a failing check leaves both earlier outputs in place.
     """
     copy_to_working(spark, data_dir, f"{out_dir}/work")
     seg_mod = spark.read.parquet(f"{out_dir}/work/pipelines_mod")
@@ -94,12 +94,12 @@ def run_strict(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
                 f"{out_dir}/audit_duplicate_segments")
     write_table(duplicate_keys(well_mod.select("Licence_Number", "load_seq"), ["Licence_Number"],
                                "load_seq"), f"{out_dir}/audit_duplicate_licences")
-    seg_typed = strict.typed_segments(seg_mod)
-    well_typed = strict.typed_wells(well_mod)
-    seg_checked = strict.check_casts(seg_typed, "pipelines")
-    well_checked = strict.check_casts(well_typed, "wells")
-    write_table(seg_checked, f"{out_dir}/pipelines_clean")
-    write_table(well_checked, f"{out_dir}/wells_clean")
+    seg_staged = strict.stage(spark, strict.typed_segments(seg_mod), f"{out_dir}/pipelines_clean")
+    well_staged = strict.stage(spark, strict.typed_wells(well_mod), f"{out_dir}/wells_clean")
+    seg_checked = strict.check_casts(seg_staged, "pipelines")
+    well_checked = strict.check_casts(well_staged, "wells")
+    strict.publish(spark, seg_checked, f"{out_dir}/pipelines_clean")
+    strict.publish(spark, well_checked, f"{out_dir}/wells_clean")
     write_table(strict.rejected_segments(seg_mod), f"{out_dir}/pipelines_rejected")
     write_table(strict.rejected_wells(well_mod), f"{out_dir}/wells_rejected")
 

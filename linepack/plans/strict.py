@@ -347,12 +347,27 @@ def strict_duplicate_count(raw: DataFrame, key: str) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
-def _write_checked(spark: SparkSession, typed: DataFrame, table: str, out: str) -> DataFrame:
-    checked = check_casts(typed, table)
+def stage(spark: SparkSession, typed: DataFrame, out: str) -> DataFrame:
+    """Write typed rows with their ``_bad_`` flags to ``<out>_staging`` once and read them back.
+
+    The cast check and the published table then both come from these files,
+    so the pipeline runs once and what is published is exactly what was checked.
+    """
+    write_table(typed, out + "_staging")
+    return spark.read.parquet(out + "_staging")
+
+
+def publish(spark: SparkSession, checked: DataFrame, out: str) -> DataFrame:
+    """Replace the table at ``out`` with checked, staged rows and return it."""
     write_table(checked, out)
     return spark.read.parquet(out)
 
 
+def _write_checked(spark: SparkSession, typed: DataFrame, table: str, out: str) -> DataFrame:
+    checked = check_casts(stage(spark, typed, out), table)
+    return publish(spark, checked, out)
+
+
 def clean_segments_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict registry: checked, written (replacing earlier output) and returned.
 

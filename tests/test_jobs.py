@@ -140,3 +140,15 @@ def test_command_line_lists_and_runs_jobs(spark, sf001, capsys):
     out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "hotspots")
     main(["failure_hotspots", sf001, "--out", out])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_failed_check_leaves_published_table_untouched(spark):
+    from linepack.plans import strict
+    from tests.test_edge_cases import segs
+    out = os.path.join(tempfile.mkdtemp(prefix="stage-"), "pipelines_clean")
+    good = strict.typed_segments(segs(spark, [{}, {}]))
+    strict._write_checked(spark, good, "pipelines", out)
+    bad = strict.typed_segments(segs(spark, [{"Pipe_Wall_Thickness": "abc"}]))
+    with pytest.raises(strict.StrictCastError):
+        strict._write_checked(spark, bad, "pipelines", out)
+    assert spark.read.parquet(out).count() == 2
