@@ -48,6 +48,7 @@ def _contributions(rows: DataFrame, sign: int) -> DataFrame:
 
 
 def _latest_totals(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest totals version (scans every version's batch id; used once per run)."""
     totals = try_read(spark, path)
     if totals is None:
         return None
@@ -55,6 +56,19 @@ def _latest_totals(spark: SparkSession, path: str) -> DataFrame | None:
     return totals.filter(F.col("batch") == last)
 
 
+def _totals_version(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """The totals written by ``batch_id``, read by partition pruning; None if absent.
+
+    Every version holds a marker row (NULL company, n = 0), so an empty
+    version still counts as written.
+    """
+    totals = try_read(spark, path)
+    if totals is None:
+        return None
+    version = totals.filter(F.col("batch") == F.lit(batch_id))
+    return version if version.limit(1).count() > 0 else None
+
+
 def company_totals_batch(batch_rows: DataFrame, batch_id: int, table: str, totals_path: str) -> None:
     """Apply one batch to the running per-company totals, then to the clean table.
 
@@ -65,9 +79,11 @@ def company_totals_batch(batch_rows: DataFrame, batch_id: int, table: str, total
     """
     spark = batch_rows.sparkSession
     firsts = keep_first(batch_rows, ["licence_number"], "load_seq")
-    latest = _latest_totals(spark, totals_path)
-    done = latest is not None and latest.agg(F.max("batch")).first()[0] >= batch_id
+    done = _totals_version(spark, totals_path, batch_id) is not None
     if not done:
+        latest = _totals_version(spark, totals_path, batch_id - 1)
+        if latest is None:
+            latest = _latest_totals(spark, totals_path)
         current = try_read(spark, table)
         if current is None:
             old = spark.createDataFrame([], firsts.schema)
@@ -83,11 +99,13 @@ def company_totals_batch(batch_rows: DataFrame, batch_id: int, table: str, total
         delta = _contributions(added, 1).unionByName(_contributions(replaced, -1))
         if latest is not None:
             delta = delta.unionByName(latest.select("company_name", "n", "depth_sum", "depth_n"))
+        delta = delta.filter(F.col("company_name").isNotNull())
         totals = (delta.groupBy("company_name")
                        .agg(F.sum("n").alias("n"), F.sum("depth_sum").alias("depth_sum"),
                             F.sum("depth_n").alias("depth_n"))
-                       .filter(F.col("n") > 0)
-                       .withColumn("batch", F.lit(batch_id).cast("bigint")))
+                       .filter(F.col("n") > 0))
+        marker = spark.createDataFrame([(None, 0, None, 0)], totals.schema)
+        totals = totals.unionByName(marker).withColumn("batch", F.lit(batch_id).cast("bigint"))
         totals.write.mode("overwrite").parquet(f"{totals_path}/batch={batch_id}")
     merge_into_buckets(firsts, table, "licence_number", _keep_earliest)
 
@@ -103,7 +121,7 @@ def failures_by_company_stream(spark: SparkSession, feed_dir: str, out: str, che
     latest = _latest_totals(spark, totals)
     if latest is None:
         return spark.createDataFrame([], "company_name string, failure_count bigint, avg_top_depth double")
-    return latest.select(
+    return latest.filter(F.col("company_name").isNotNull()).select(
         "company_name", F.col("n").alias("failure_count"),
         F.when(F.col("depth_n") > 0, F.col("depth_sum") / F.col("depth_n")).alias("avg_top_depth"))
 
