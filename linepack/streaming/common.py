@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from linepack.sources.tables import RAW_SCHEMAS
 
 # Hash buckets of a continuously merged table; a micro-batch rewrites only the buckets it touches.
-BUCKETS = 64
+BUCKETS = 256
 
 
 def read_feed(spark: SparkSession, folder: str, table: str,
@@ -79,5 +79,6 @@ def merge_into_buckets(batch: DataFrame, target: str, key: str,
     merged = merge(existing, b)
     staging = target.rstrip("/") + "_staging"
     merged.select(*b.columns).write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite")
+    # One file per touched bucket, not one per task and bucket.
+    (spark.read.parquet(staging).repartition("_bucket").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(target))

@@ -21,7 +21,7 @@ def initialise_registry(clean: DataFrame, table: str) -> None:
     if try_read(spark, f"{table}_base_done") is not None:
         return
     (registry.stored_form(clean).withColumn("_bucket", bucket_of("pipeline_id"))
-        .write.mode("overwrite").partitionBy("_bucket").parquet(table))
+        .repartition("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(table))
     spark.createDataFrame([(True,)], "done boolean").write.mode("overwrite").parquet(
         f"{table}_base_done")
 
