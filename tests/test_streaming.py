@@ -127,3 +127,19 @@ def test_per_day_counts_do_not_depend_on_session_time_zone(spark, sf001, out):
     import datetime as dt
     expected = {(w[0].replace(tzinfo=dt.timezone.utc).timestamp(), w[1], w[2], w[3]) for w in want}
     assert rows == expected
+
+
+def test_registry_batch_replay_and_late_old_changes_change_nothing(spark, sf001, out):
+    from pyspark.sql import functions as F
+    from linepack.plans import registry
+    clean = lenient.clean_segments(read_table(spark, sf001, "segments_raw"))
+    updates = read_table(spark, sf001, "segment_updates")
+    table = os.path.join(out, "registry")
+    sreg.initialise_registry(clean, table)
+    newest = updates.filter(F.col("change_seq") > 600)
+    oldest = updates.filter(F.col("change_seq") <= 600)
+    sreg.apply_changes(newest, table)
+    sreg.apply_changes(newest, table)
+    sreg.apply_changes(oldest, table)
+    got = registry.visible_registry(spark.read.parquet(table))
+    assert_same_rows(got, registry_sql.REGISTRY_UPSERT_SQL, sf001)
