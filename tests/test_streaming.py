@@ -99,7 +99,9 @@ def test_stream_registry_equals_batch(spark, folder, out, request):
     assert_same_rows(got, registry_sql.REGISTRY_UPSERT_SQL, sf001)
 
 
-def test_stream_links_equal_batch(spark, sf001, out):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_stream_links_equal_batch(spark, folder, out, request):
+    sf001 = request.getfixturevalue(folder)
     feed = _split_feed(sf001, "well_failures_raw", 3, "load_seq")
     segments = lenient.clean_segments(read_table(spark, sf001, "segments_raw"))
     ck = os.path.join(out, "ck")
