@@ -152,3 +152,14 @@ def test_failed_check_leaves_published_table_untouched(spark):
     with pytest.raises(strict.StrictCastError):
         strict._write_checked(spark, bad, "pipelines", out)
     assert spark.read.parquet(out).count() == 2
+
+
+def test_reload_repairs_an_interrupted_reload(spark, sf001):
+    from linepack.session import job_output_dir
+    work = job_output_dir(spark, "working_tables", sf001)
+    # Leave a partial copy behind, as a reload stopped half way would.
+    read_table(spark, sf001, "segments_raw").limit(10).write.mode("overwrite").parquet(
+        f"{work}/pipelines_mod")
+    rows = {r.table: r.rows for r in jobs.reload_working_tables(spark, sf001).collect()}
+    assert rows == {"pipelines_mod": 12500, "well_failures_mod": 800}
+    assert spark.read.parquet(f"{work}/pipelines_mod").count() == 12500
