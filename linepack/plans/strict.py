@@ -255,37 +255,42 @@ def clean_wells(raw: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- audits
 
 
+def _flag_firsts(raw: DataFrame, cols: list[str], key: str, order_by: str) -> DataFrame:
+    """Raw rows with ``_first`` true for the first row of each key in load order.
+
+    One dedup pass gives the first rows' positions; a join on the (unique)
+    position flags them, so later rows of a key, however many, stay spread.
+    """
+    rows = raw.select(order_by, *cols)
+    firsts = keep_first(rows.select(order_by, key), [key], order_by).select(
+        order_by, F.lit(True).alias("_first"))
+    return rows.join(firsts, order_by, "left")
+
+
 def rejected_segments(raw: DataFrame, order_by: str = "load_seq") -> DataFrame:
     """Every raw registry row the strict job does not keep, with the first reason."""
-    firsts = keep_first(raw.select(order_by, "Pipeline_Licence_Segment_Id", "Licence_Number",
-                                   "Permit_Approval_Date"),
-                        ["Pipeline_Licence_Segment_Id"], order_by)
-    dups = (raw.select(order_by, "Pipeline_Licence_Segment_Id")
-               .join(firsts.select(order_by), order_by, "left_anti")
-               .withColumn("reason", F.lit("duplicate")))
+    rows = _flag_firsts(raw, ["Pipeline_Licence_Segment_Id", "Licence_Number",
+                              "Permit_Approval_Date"], "Pipeline_Licence_Segment_Id", order_by)
     permit = segment_permit_rule(col("Permit_Approval_Date"))
-    reason = (F.when(is_blank(col("Licence_Number")), F.lit("licence"))
+    reason = (F.when(F.col("_first").isNull(), F.lit("duplicate"))
+               .when(is_blank(col("Licence_Number")), F.lit("licence"))
                .otherwise(F.concat(F.lit("permit_"), permit)))
-    others = (firsts.withColumn("reason", reason).filter(F.col("reason").isNotNull())
-                    .select(order_by, "Pipeline_Licence_Segment_Id", "reason"))
-    return dups.unionByName(others)
+    return (rows.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+                .select(order_by, "Pipeline_Licence_Segment_Id", "reason"))
 
 
 def rejected_wells(raw: DataFrame, order_by: str = "load_seq") -> DataFrame:
     """Every raw failure row the strict job does not keep, with the first reason."""
-    cols = [order_by, "Licence_Number"] + WELL_DEPTHS + WELL_DATES
-    firsts = keep_first(raw.select(*cols), ["Licence_Number"], order_by)
-    dups = (raw.select(order_by, "Licence_Number")
-               .join(firsts.select(order_by), order_by, "left_anti")
-               .withColumn("reason", F.lit("duplicate")))
-    reason = F.when(is_blank(col("Licence_Number")), F.lit("licence"))
+    rows = _flag_firsts(raw, ["Licence_Number"] + WELL_DEPTHS + WELL_DATES, "Licence_Number",
+                        order_by)
+    reason = F.when(F.col("_first").isNull(), F.lit("duplicate"))
+    reason = reason.when(is_blank(col("Licence_Number")), F.lit("licence"))
     reason = reason.when(is_blank(col("Failure_Top_Depth_mKB")), F.lit("top_depth"))
     reason = reason.when(is_blank(col("Failure_Bottom_Depth_mKB")), F.lit("bottom_depth"))
     for c in WELL_DATES:
         reason = reason.when(well_date_failure(col(c)), F.lit(c.lower()))
-    others = (firsts.withColumn("reason", reason).filter(F.col("reason").isNotNull())
-                    .select(order_by, "Licence_Number", "reason"))
-    return dups.unionByName(others)
+    return (rows.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+                .select(order_by, "Licence_Number", "reason"))
 
 
 def audit_permit_dates(raw: DataFrame) -> DataFrame:
