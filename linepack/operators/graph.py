@@ -5,8 +5,8 @@ Alternates the large-star and small-star steps of Kiveris et al.,
 O(log^2 n) rounds. Each round is a few aggregations and joins on the edge
 list; a node of very high degree is handled by partial aggregation and
 adaptive skew-join splitting, never gathered in one task. The edge list is
-checkpointed every round (to the session's checkpoint folder) so the plan
-does not grow with the number of rounds.
+written to the session's checkpoint folder after every step, so the plan does
+not grow with the number of rounds.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linepack.session import checkpoint_root
+from linepack.session import stored
 
 MAX_ROUNDS = 64
 
@@ -44,29 +44,30 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return norm.distinct()
 
 
-def _differ(a: DataFrame, b: DataFrame) -> bool:
-    """Whether two edge sets (no repeats) differ, in one job: a full outer join
-    on the edge that stops at the first edge present on one side only."""
-    joined = (a.withColumn("_in_a", F.lit(True))
-               .join(b.withColumn("_in_b", F.lit(True)), ["u", "v"], "full_outer"))
-    return joined.filter(F.col("_in_a").isNull() | F.col("_in_b").isNull()).limit(1).count() > 0
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Size and order-free checksums of an edge set without repeats."""
+    h = F.xxhash64("u", "v")
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(h), F.sum(F.shiftright(h, 20))).first())
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``nodes`` has a column ``id``; ``edges`` has columns ``u`` and ``v`` (ids,
-    any direction, repeats allowed). Returns ``id, component``.
+    any direction, repeats allowed). Returns ``id, component``. The edges are
+    final once neither step changes them.
     """
-    checkpoint_root(nodes.sparkSession)
-    e = (edges.filter(F.col("u") != F.col("v"))
-              .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
-              .checkpoint())
+    e = stored(edges.filter(F.col("u") != F.col("v"))
+                    .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+                    .distinct())
+    before = _fingerprint(e)
     for _ in range(MAX_ROUNDS):
-        after_large = _large_star(e).checkpoint()
-        changed = _differ(e, after_large)
-        e = _small_star(after_large).checkpoint()
-        if not changed:
+        start = before
+        large = stored(_large_star(e))
+        after_large = _fingerprint(large)
+        e = stored(_small_star(large))
+        before = _fingerprint(e)
+        if start == after_large == before:
             break
     else:
         raise RuntimeError("connected components did not converge")

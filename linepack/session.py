@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "linepack.output.dir"
 
@@ -62,6 +62,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet in the session's checkpoint folder and read back.
+
+    This cuts the lineage, survives lost executors and gives the planner a
+    measured size, by which it decides whether a join may broadcast the table.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/stage-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def output_root(spark: SparkSession) -> str:
     """Root folder under which jobs write when the caller names no folder."""
     root = _conf(spark, OUTPUT_DIR_KEY) or _conf(spark, "spark.sql.warehouse.dir")

@@ -2,6 +2,7 @@
 their defining properties and held-out accuracy."""
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,3 +83,39 @@ def test_scores_rank_every_segment(spark, sf001):
     assert tuple(ranks) == (1, n, n)
     top = scores.orderBy("risk_rank").limit(50).collect()
     assert all(a.risk_score >= b.risk_score for a, b in zip(top, top[1:]))
+
+
+def _union_find(n, edges):
+    root = list(range(n))
+
+    def find(x):
+        while root[x] != x:
+            x = root[x]
+        return x
+
+    for a, b in edges:
+        a, b = sorted((find(a), find(b)))
+        root[b] = a
+    return [find(x) for x in range(n)]
+
+
+@pytest.mark.parametrize("edges", [
+    [(1, 10), (10, 2), (2, 11), (11, 3)],
+    [(i, i + 1) for i in range(19)],
+    [(0, i) for i in range(1, 20)] + [(3, 3)],
+    [],
+])
+def test_components_match_union_find(spark, edges):
+    nodes = spark.range(20)
+    frame = spark.createDataFrame(edges, "u long, v long")
+    got = {r["id"]: r["component"] for r in connected_components(nodes, frame).collect()}
+    assert [got[i] for i in range(20)] == _union_find(20, edges)
+
+
+def test_components_of_random_graphs(spark):
+    rnd = random.Random(5)
+    for size in (12, 25):
+        edges = [(rnd.randrange(30), rnd.randrange(30)) for _ in range(size)]
+        frame = spark.createDataFrame(edges, "u long, v long")
+        got = {r["id"]: r["component"] for r in connected_components(spark.range(30), frame).collect()}
+        assert [got[i] for i in range(30)] == _union_find(30, edges)
