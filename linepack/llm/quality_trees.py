@@ -197,14 +197,16 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> F
     return train_trees(flat.reshape(len(y), len(FEATURES)), y)
 
 
-def score_documents(docs: DataFrame, model: FlatTrees) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1, higher means better) of every row."""
+def score_documents(docs: DataFrame, model: FlatTrees,
+                    keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """``score`` (0 to 1, higher means better) of every row, with its columns ``keep``."""
+    fields = docs.select(*keep).withColumn("score", F.lit(0.0)).schema
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def kernel(block: TextBlock) -> list[pa.Array]:
         return [pa.array(sent.value.score(text_statistics(block)))]
 
-    return map_texts(docs, kernel, "doc_id long, score double")
+    return map_texts(docs, kernel, fields, keep=keep)
 
 
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
