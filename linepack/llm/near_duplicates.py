@@ -8,9 +8,10 @@ of bins form bands, and texts that agree on a band fall into one bucket.
 Texts with equal sets are one class, represented by its smallest id, so copies
 never meet in a bucket. Each bucket links its members only to its smallest one
 (a star), which bounds the candidate links by the number of bucket entries.
-All links are confirmed on the full sets. Members of a bucket that are still in
-different components after that are compared with each other, so a link is
-found wherever its two texts share a bucket. Small sets also share buckets by
+Each text is first compared with the smallest of its centres, then with those
+that it is still not connected to; links are confirmed on the full sets. Members
+of a bucket that are in different components even then are compared with each
+other, so a link is found wherever its two texts share a bucket. Small sets also share buckets by
 their smallest hashes, in enough number that no link between them can be missed.
 
 Null and empty texts, and rows without an id, are linked with nothing and kept.
@@ -129,6 +130,12 @@ def _stars(buckets: DataFrame) -> DataFrame:
                    .select("u", F.col("id").alias("v")).distinct())
 
 
+def _apart(links: DataFrame, components: DataFrame) -> DataFrame:
+    """The links whose ends are still in different components."""
+    ends = [components.select(F.col("id").alias(c), F.col("component").alias(f"_{c}")) for c in "uv"]
+    return links.join(ends[0], "u").join(ends[1], "v").filter(F.col("_u") != F.col("_v")).select("u", "v")
+
+
 def _across(buckets: DataFrame, components: DataFrame) -> DataFrame:
     """Pairs that share a bucket but no component. Members outside a bucket's
     largest component meet all others; the largest one never meets itself."""
@@ -165,12 +172,15 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
                   .join(first.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
                   .select(F.col("id").alias("u"), F.col("doc_id").alias("v")).distinct())
     nodes = first.select("id").distinct()
-    links = stored(confirm(stored(_stars(buckets)), docs, words, percent).unionByName(same))
+    stars = stored(_stars(buckets))
+    links = stored(confirm(stored(stars.groupBy("v").agg(F.min("u").alias("u")).select("u", "v")),
+                           docs, words, percent).unionByName(same))
     components = stored(connected_components(nodes, links))
-    more = stored(_across(buckets, components))
-    if not more.isEmpty():
-        links = links.unionByName(confirm(more, docs, words, percent))
-        components = stored(connected_components(nodes, links))
+    for candidates in (_apart, _across):
+        more = stored(candidates(stars if candidates is _apart else buckets, components))
+        if not more.isEmpty():
+            links = stored(links.unionByName(confirm(more, docs, words, percent)))
+            components = stored(connected_components(nodes, links))
     labelled = sketch.join(first, "set_sum", "left").join(components, "id", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return labelled.select("doc_id", "n_shingles", component.alias("component_id"),
