@@ -20,10 +20,11 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
 
 
-def usable_point(lat: Column, lon: Column, max_abs_lat: float = 60.0) -> Column:
+def usable_point(lat: Column, lon: Column, max_abs_lat: float = 60.0,
+                 max_abs_lon: float = 180.0) -> Column:
     """Coordinates that the distance jobs accept."""
     return (lat.isNotNull() & lon.isNotNull() & (F.abs(lat) <= max_abs_lat)
-            & (F.abs(lon) <= 180.0))
+            & (F.abs(lon) <= max_abs_lon))
 
 
 def grid_cell(coord: Column, cell_deg: float) -> Column:

@@ -93,20 +93,20 @@ def salted(b: DataFrame, n: DataFrame, max_cell_work: int) -> tuple[DataFrame, D
 def pairs_within(base: DataFrame, near: DataFrame, radius_km: float,
                  base_lat: str = "lat", base_lon: str = "lon",
                  near_lat: str = "n_lat", near_lon: str = "n_lon",
-                 max_abs_lat: float = 60.0, distance_col: str = "distance_km",
+                 max_abs_lat: float = 60.0, max_abs_lon: float = 180.0, distance_col: str = "distance_km",
                  max_cell_work: int = MAX_CELL_WORK,
                  broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """All (base, near) pairs with haversine distance <= ``radius_km``.
 
     Column names of the two sides must differ. Rows whose coordinates are
-    missing or beyond ``max_abs_lat`` never pair. ``near`` should be the
+    missing or beyond ``max_abs_lat`` or ``max_abs_lon`` never pair. ``near`` should be the
     smaller side: it is the one copied to nine cells. Counting the usable
     ``near`` points (one pass) decides between the broadcast and the salted
     shuffle join; ``broadcast_rows=0`` always shuffles.
     """
-    b = with_cell(base.filter(usable_point(F.col(base_lat), F.col(base_lon), max_abs_lat)),
+    b = with_cell(base.filter(usable_point(F.col(base_lat), F.col(base_lon), max_abs_lat, max_abs_lon)),
                   base_lat, base_lon, radius_km, max_abs_lat)
-    near_usable = near.filter(usable_point(F.col(near_lat), F.col(near_lon), max_abs_lat))
+    near_usable = near.filter(usable_point(F.col(near_lat), F.col(near_lon), max_abs_lat, max_abs_lon))
     n = with_cell(near_usable, near_lat, near_lon, radius_km, max_abs_lat)
     if broadcast_rows > 0 and near_usable.count() <= broadcast_rows:
         # Each near point is broadcast once; every base row probes its nine

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,8 @@ def failure_clusters(rows: DataFrame, link_km: float = LINK_KM,
                       & (F.abs(F.col("lat")) <= max_abs_lat)).select("load_seq", "lat", "lon")
     other = pts.select(F.col("load_seq").alias("other_seq"), F.col("lat").alias("n_lat"),
                        F.col("lon").alias("n_lon"))
-    pairs = pairs_within(pts, other, link_km, max_abs_lat=max_abs_lat)
+    pairs = pairs_within(pts, other, link_km, max_abs_lat=max_abs_lat,
+                         max_abs_lon=math.inf)
     edges = pairs.filter(F.col("load_seq") < F.col("other_seq")).select(
         F.col("load_seq").alias("u"), F.col("other_seq").alias("v"))
     labels = connected_components(pts.select(F.col("load_seq").alias("id")), edges)

@@ -160,15 +160,17 @@ def priority_of(linked: DataFrame, k: int = 100) -> DataFrame:
 
 def factor_correlation(linked: DataFrame, factors: list[str] = RISK_FACTORS) -> DataFrame:
     """Pearson correlation of nearby failure counts with each numeric attribute."""
-    entries = [F.struct(F.lit(f).alias("factor"), F.col(f).cast("double").alias("x"))
-               for f in factors]
-    long = (linked.select(F.col("nearby_failures").cast("double").alias("y"),
-                          F.explode(F.array(*entries)).alias("e"))
-                  .select("e.factor", "e.x", "y")
-                  .filter(F.col("x").isNotNull() & F.col("y").isNotNull()))
-    agg = long.groupBy("factor").agg(F.count(F.lit(1)).alias("n"), F.corr("x", "y").alias("r"),
-                                     F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy"))
-    ok = (F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0) & ~F.isnan(F.col("r"))
+    y = F.col("nearby_failures").cast("double")
+    rows = []
+    for f in factors:
+        x = F.col(f).cast("double")
+        # Each variance covers the rows that have both values.
+        own_x, own_y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
+        spread = F.sqrt(F.var_pop(own_x) * F.var_pop(own_y))
+        rows.append(F.struct(F.lit(f).alias("factor"), F.count(x + y).alias("n"),
+                             F.try_divide(F.covar_pop(x, y), spread).alias("r")))
+    agg = linked.agg(F.array(*rows).alias("_rows")).select(F.inline("_rows"))
+    ok = (F.col("n") >= 2) & ~F.isnan(F.col("r"))
     return agg.select("factor", "n", F.when(ok, F.col("r")).alias("correlation"))
 
 
