@@ -74,13 +74,18 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Every row and column of one stored table (Parquet).
 
-    The raw tables are read with their declared all-text schema, so a file
-    whose columns were typed differently fails instead of changing values.
+    Columns come as stored, extra ones included. A raw table that lacks a
+    declared column, or has it in another type, fails with the column's name.
     """
-    reader = spark.read
-    if name in RAW_SCHEMAS:
-        reader = reader.schema(RAW_SCHEMAS[name])
-    return reader.parquet(table_path(data_dir, name))
+    df = spark.read.parquet(table_path(data_dir, name))
+    stored = {f.name: f.dataType for f in df.schema}
+    for field in RAW_SCHEMAS.get(name, ()):
+        if field.name not in stored:
+            raise ValueError(f"{name}: column {field.name} is missing")
+        if stored[field.name] != field.dataType:
+            raise ValueError(f"{name}: column {field.name} is {stored[field.name].simpleString()}, "
+                             f"not {field.dataType.simpleString()}")
+    return df
 
 
 def scan_table(spark: SparkSession, source: str) -> DataFrame:

@@ -17,12 +17,12 @@ BUCKETS = 256
 
 def read_feed(spark: SparkSession, folder: str, table: str,
               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files ``<table>*.parquet`` arriving in ``folder``."""
-    reader = (spark.readStream.schema(RAW_SCHEMAS[table])
-              .option("pathGlobFilter", f"{table}*.parquet"))
+    """Stream the Parquet files named ``<table>*.parquet`` in ``folder``, and the part
+    files of folders with such a name."""
+    reader = spark.readStream.schema(RAW_SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
 def stream_checkpoint(out: str, name: str = "main") -> str:
