@@ -4,7 +4,7 @@ jobs write their outputs and checkpoints.
 Output and checkpoint folders come from the session, so that on a cluster they
 land in shared storage chosen by the operator of the cluster:
 
-* ``linepack.output.dir`` names the root for job outputs; when unset, the
+* ``spark.linepack.output.dir`` names the root for job outputs; when unset, the
   session's ``spark.sql.warehouse.dir`` is used.
 * ``spark.checkpoint.dir`` names the checkpoint root; jobs set their own only
   when the session has none.
@@ -16,7 +16,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-OUTPUT_DIR_KEY = "linepack.output.dir"
+OUTPUT_DIR_KEY = "spark.linepack.output.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "linepack",

@@ -14,7 +14,7 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
-               .config("linepack.output.dir", out)
+               .config("spark.linepack.output.dir", out)
                .config("spark.sql.warehouse.dir", os.path.join(out, "warehouse"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
