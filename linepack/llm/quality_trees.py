@@ -61,7 +61,7 @@ def text_statistics(block: TextBlock) -> np.ndarray:
     first = block.word_bounds
     words = np.diff(first).astype(np.float64)
     length = ends - starts
-    total = lambda x: np.diff(np.concatenate([[0], np.cumsum(x)])[first])
+    total = lambda x: np.diff(np.concatenate([[0], np.cumsum(x)])[first])
     lines = counts[:, 10] + (size > 0)
     out[:, 0], out[:, 1] = np.log1p(size), np.log1p(words)
     out[:, 2] = _share(total(length), words)
