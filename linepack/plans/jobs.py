@@ -23,7 +23,7 @@ from linepack.plans import lenient, strict
 from linepack.plans.profiles import duplicate_keys
 from linepack.session import job_output_dir, new_run_dir
 from linepack.sources.sinks import clone_table, reload_table, write_csv, write_table
-from linepack.sources.tables import read_csv, read_table
+from linepack.sources.tables import read_csv, read_table, with_load_order
 
 COPY_SCHEMA = StructType([StructField("table", StringType(), False),
                           StructField("rows", LongType(), False)])
@@ -65,6 +65,33 @@ def run_lenient(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     return lenient.failures_by_company(wells)
 
 
+def read_delivered_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A delivered CSV table as text, with its own load order or else that of the files."""
+    df = read_csv(spark, path, na_values=None)
+    if "load_seq" in df.columns:
+        return df.withColumn("load_seq", F.col("load_seq").cast("bigint"))
+    return with_load_order(df)
+
+
+def run_lenient_csv(spark: SparkSession, segments_csv: str, wells_csv: str, out_dir: str) -> DataFrame:
+    """The lenient job from CSV files to clean CSV files; returns the exported wells."""
+    write_csv(lenient.clean_segments(read_delivered_csv(spark, segments_csv)),
+              f"{out_dir}/pipelines_clean")
+    write_csv(lenient.clean_wells(read_delivered_csv(spark, wells_csv)), f"{out_dir}/wells_clean")
+    return read_clean_csv(spark, f"{out_dir}/wells_clean", "wells")
+
+
+def run_strict_csv(spark: SparkSession, segments_csv: str, wells_csv: str, out_dir: str) -> DataFrame:
+    """The strict job from CSV files to typed tables; returns the registry table.
+
+    The files are parsed once, into working tables from which all outputs come.
+    """
+    for path, target in ((segments_csv, "pipelines_mod"), (wells_csv, "well_failures_mod")):
+        write_table(read_delivered_csv(spark, path), f"{out_dir}/work/{target}")
+    clean_working_tables(spark, out_dir)
+    return spark.read.parquet(f"{out_dir}/pipelines_clean")
+
+
 def copy_to_working(spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame:
     """Clone each raw table to its working table; a second call reloads instead."""
     rows = []
@@ -80,12 +107,23 @@ def copy_to_working(spark: SparkSession, data_dir: str, work_dir: str) -> DataFr
 
 
 def run_strict(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """The whole strict job; returns raw, duplicate and clean row counts per table.
+    """The whole strict job; returns raw, duplicate and clean row counts per table."""
+    copy_to_working(spark, data_dir, f"{out_dir}/work")
+    seg_mod, well_mod = clean_working_tables(spark, out_dir)
+    rows = []
+    for name, mod, key, clean in (("pipelines", seg_mod, "Pipeline_Licence_Segment_Id", "pipelines_clean"),
+                                  ("wells", well_mod, "Licence_Number", "wells_clean")):
+        rows.append((name, mod.count(), duplicate_keys(mod.select(key), [key]).count(),
+                     spark.read.parquet(f"{out_dir}/{clean}").count()))
+    return spark.createDataFrame(rows, SUMMARY_SCHEMA)
+
+
+def clean_working_tables(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Report on, type and publish the working tables under ``out_dir``, and return them.
 
     Both typed tables are staged and checked before either is published, so
     a failing check leaves both earlier outputs in place.
     """
-    copy_to_working(spark, data_dir, f"{out_dir}/work")
     seg_mod = spark.read.parquet(f"{out_dir}/work/pipelines_mod")
     well_mod = spark.read.parquet(f"{out_dir}/work/well_failures_mod")
     write_table(strict.invalid_wall_thickness(seg_mod), f"{out_dir}/audit_wall_thickness")
@@ -102,13 +140,7 @@ def run_strict(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     strict.publish(spark, well_checked, f"{out_dir}/wells_clean")
     write_table(strict.rejected_segments(seg_mod), f"{out_dir}/pipelines_rejected")
     write_table(strict.rejected_wells(well_mod), f"{out_dir}/wells_rejected")
-
-    rows = []
-    for name, mod, key, clean in (("pipelines", seg_mod, "Pipeline_Licence_Segment_Id", "pipelines_clean"),
-                                  ("wells", well_mod, "Licence_Number", "wells_clean")):
-        rows.append((name, mod.count(), duplicate_keys(mod.select(key), [key]).count(),
-                     spark.read.parquet(f"{out_dir}/{clean}").count()))
-    return spark.createDataFrame(rows, SUMMARY_SCHEMA)
+    return seg_mod, well_mod
 
 
 # ---------------------------------------------------------------- jobs

@@ -129,6 +129,30 @@ def parsed_well_rows(raw: DataFrame, order_by: str = "load_seq") -> DataFrame:
     return parse_well_values(df)
 
 
+def _cast_failures(parsed: DataFrame, columns: dict[str, str], key: str, within: list[str],
+                   order_by: str) -> DataFrame:
+    lost = [(col(f"_text_{c}").isNotNull() & col(c).isNull()).cast("int") for c in columns.values()]
+    counted = parsed.select(*within, key, order_by, sum(lost).alias("failed_casts"))
+    return keep_first(counted, within + [key], order_by)
+
+
+def _with_text(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    return df.withColumns({f"_text_{c}": col(c) for c in columns.values()})
+
+
+def segment_cast_failures(raw: DataFrame, within: list[str], order_by: str = "load_seq") -> DataFrame:
+    """The rows :func:`clean_segments` keeps for each value of the columns ``within``, each
+    with the number of its values that cleaning turns into nulls."""
+    text = _with_text(_prepare(raw, SEGMENT_COLUMNS, order_by, within), SEGMENT_COLUMNS)
+    return _cast_failures(parse_segment_values(text), SEGMENT_COLUMNS, "pipeline_id", within, order_by)
+
+
+def well_cast_failures(raw: DataFrame, within: list[str], order_by: str = "load_seq") -> DataFrame:
+    """As :func:`segment_cast_failures`, for the rows that :func:`clean_wells` keeps."""
+    text = _with_text(_prepare(raw, WELL_COLUMNS, order_by, within), WELL_COLUMNS)
+    return _cast_failures(parse_well_values(text), WELL_COLUMNS, "licence_number", within, order_by)
+
+
 def failures_by_company(wells: DataFrame) -> DataFrame:
     """Per exact, non-null company name: row count and mean of non-null top depths."""
     return (wells.filter(F.col("company_name").isNotNull())

@@ -115,25 +115,27 @@ def segment_permit_rule(permit: Column) -> Column:
 
 
 def segments_before_permit_rules(raw: DataFrame, order_by: str = "load_seq",
-                                 row_ids: bool = True) -> DataFrame:
+                                 row_ids: bool = True, within: list[str] | None = None) -> DataFrame:
     """Registry rows after dedup and blank-licence deletion, still as text.
 
     ``row_ids`` first numbers all raw rows in load order (``Row_ID``); audits
-    that never show the id skip that pass.
+    that never show the id skip that pass. ``within`` names columns whose every
+    value is a table of its own for dedup.
     """
     df = with_row_id(raw, order_by, "Row_ID") if row_ids else raw
-    df = keep_first(df, ["Pipeline_Licence_Segment_Id"], order_by)
+    df = keep_first(df, [*(within or []), "Pipeline_Licence_Segment_Id"], order_by)
     return df.filter(~is_blank(col("Licence_Number")))
 
 
 def prepare_segments(raw: DataFrame, rescue_dates: bool = False,
-                     order_by: str = "load_seq") -> DataFrame:
+                     order_by: str = "load_seq", row_ids: bool = True,
+                     within: list[str] | None = None) -> DataFrame:
     """Registry rows that reach the strict casts, as text, with ``Row_ID``.
 
     ``rescue_dates`` keeps permit dates written as day serials, ISO dates or
     with a time suffix instead of deleting those rows.
     """
-    df = segments_before_permit_rules(raw, order_by)
+    df = segments_before_permit_rules(raw, order_by, row_ids, within)
     df = drop_columns(df, SEGMENT_DROPPED + ["Licence_Number"])
     df = rename_columns(df, SEGMENT_RENAMES)
     df = df.withColumns({
@@ -207,11 +209,11 @@ def clean_segments(raw: DataFrame, rescue_dates: bool = False) -> DataFrame:
 
 
 def wells_before_date_rules(raw: DataFrame, order_by: str = "load_seq",
-                            row_ids: bool = True) -> DataFrame:
+                            row_ids: bool = True, within: list[str] | None = None) -> DataFrame:
     """Failure rows after dedup, blank-licence and blank-depth deletion, as text
     (with load-order ``Row_ID`` unless ``row_ids`` is false)."""
     df = with_row_id(raw, order_by, "Row_ID") if row_ids else raw
-    df = keep_first(df, ["Licence_Number"], order_by)
+    df = keep_first(df, [*(within or []), "Licence_Number"], order_by)
     df = df.filter(~is_blank(col("Licence_Number")))
     for c in WELL_DEPTHS:
         df = df.filter(~is_blank(col(c)))
@@ -223,9 +225,10 @@ def well_date_failure(c: Column) -> Column:
     return is_blank(c) | ~c.rlike(MONTH_NAME_DATE)
 
 
-def prepare_wells(raw: DataFrame, order_by: str = "load_seq") -> DataFrame:
+def prepare_wells(raw: DataFrame, order_by: str = "load_seq", row_ids: bool = True,
+                  within: list[str] | None = None) -> DataFrame:
     """Failure rows that reach the strict casts, as text, with ``Row_ID``."""
-    df = wells_before_date_rules(raw, order_by)
+    df = wells_before_date_rules(raw, order_by, row_ids, within)
     for c in WELL_DATES:
         df = df.filter(~F.coalesce(well_date_failure(col(c)), F.lit(True)))
     df = drop_columns(df, WELL_DROPPED)
@@ -344,6 +347,23 @@ def strict_cast_errors_of(segments_raw: DataFrame, wells_raw: DataFrame) -> Data
     return seg.unionByName(wel)
 
 
+def _cast_failures(prepared: DataFrame, casts: dict[str, Column], within: list[str]) -> DataFrame:
+    lost = [(col(c).isNotNull() & e.isNull()).cast("int") for c, e in casts.items()]
+    return prepared.select(*within, sum(lost).alias("failed_casts"))
+
+
+def segment_cast_failures(raw: DataFrame, within: list[str]) -> DataFrame:
+    """Registry rows that reach the casts for each value of the columns ``within``, each
+    with the number of its values that do not cast."""
+    return _cast_failures(prepare_segments(raw, row_ids=False, within=within),
+                          _segment_casts(False), within)
+
+
+def well_cast_failures(raw: DataFrame, within: list[str]) -> DataFrame:
+    """As :func:`segment_cast_failures`, for the failure list."""
+    return _cast_failures(prepare_wells(raw, row_ids=False, within=within), _well_casts(), within)
+
+
 def strict_duplicate_count(raw: DataFrame, key: str) -> DataFrame:
     """Number of keys (NULL one key) seen more than once."""
     return duplicate_keys(raw.select(key), [key]).agg(F.count(F.lit(1)).alias("duplicate_keys"))
