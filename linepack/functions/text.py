@@ -12,11 +12,6 @@ NA_TOKENS = (
     "-1.#QNAN",
 )
 
-# Texts the raw missing-value profile counts as NA tokens besides NULL.
-PROFILE_NA_TOKENS = (
-    "", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "<NA>", "#N/A",
-)
-
 
 def col(name: str) -> Column:
     """A column by name, quoted so that names with dots or brackets resolve."""

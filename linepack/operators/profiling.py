@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linepack.functions.text import PROFILE_NA_TOKENS, col
+from linepack.functions.text import NA_TOKENS, col
 
 
 def table_shape(df: DataFrame, table: str) -> DataFrame:
@@ -20,7 +20,7 @@ def table_shape(df: DataFrame, table: str) -> DataFrame:
 
 
 def null_counts(df: DataFrame, table: str,
-                na_tokens: tuple[str, ...] = PROFILE_NA_TOKENS) -> DataFrame:
+                na_tokens: tuple[str, ...] = NA_TOKENS) -> DataFrame:
     """Per column: NULLs, exact '' values, and values read as missing (NULL or a token).
 
     Non-text columns count only NULLs as missing. One aggregate pass of plain

@@ -5,7 +5,7 @@ dialect and are only used by tests; the jobs themselves never run DuckDB."""
 from __future__ import annotations
 
 from linepack.functions.dates import MONTHS
-from linepack.functions.text import NA_TOKENS, PROFILE_NA_TOKENS
+from linepack.functions.text import NA_TOKENS
 
 
 def quote(text: str) -> str:
@@ -17,7 +17,7 @@ def na(c: str, tokens: tuple[str, ...] = NA_TOKENS) -> str:
     return f"CASE WHEN {c} IN ({', '.join(quote(t) for t in tokens)}) THEN NULL ELSE {c} END"
 
 
-def is_token(c: str, tokens: tuple[str, ...] = PROFILE_NA_TOKENS) -> str:
+def is_token(c: str, tokens: tuple[str, ...] = NA_TOKENS) -> str:
     return f"({c} IN ({', '.join(quote(t) for t in tokens)}))"
 
 

@@ -133,7 +133,7 @@ def prepare_segments(raw: DataFrame, rescue_dates: bool = False,
     """Registry rows that reach the strict casts, as text, with ``Row_ID``.
 
     ``rescue_dates`` keeps permit dates written as day serials, ISO dates or
-    with a time suffix instead of deleting those rows.
+    with a time suffix instead of deleting those rows, and marks them ``_rescued``.
     """
     df = segments_before_permit_rules(raw, order_by, row_ids, within)
     df = drop_columns(df, SEGMENT_DROPPED + ["Licence_Number"])
@@ -150,7 +150,8 @@ def prepare_segments(raw: DataFrame, rescue_dates: bool = False,
     if rescue_dates:
         cut = first_token(permit)
         keep = cut.rlike(SERIAL_DAY) | cut.rlike(ISO_DATE) | cut.rlike(SLASH_DATE)
-        df = df.withColumn("Permit_Approval_Date", cut).filter(F.coalesce(keep, F.lit(False)))
+        df = (df.withColumns({"_rescued": ~permit.rlike(SLASH_DATE), "Permit_Approval_Date": cut})
+                .filter(F.coalesce(keep, F.lit(False))))
     else:
         df = df.filter(permit.isNotNull() & permit.rlike(SLASH_DATE))
     return df
@@ -169,8 +170,12 @@ def _segment_casts(rescue_dates: bool) -> dict[str, Column]:
 
 
 def _with_casts(df: DataFrame, casts: dict[str, Column]) -> DataFrame:
-    """Replace text columns with their cast values and add ``_bad_<col>`` flags."""
-    flags = {f"_bad_{c}": col(c).isNotNull() & e.isNull() for c, e in casts.items()}
+    """Replace text columns with their cast values and add ``_bad_<col>`` flags.
+
+    In rows marked ``_rescued`` a value that does not cast is simply null.
+    """
+    strict_row = ~F.col("_rescued") if "_rescued" in df.columns else F.lit(True)
+    flags = {f"_bad_{c}": strict_row & col(c).isNotNull() & e.isNull() for c, e in casts.items()}
     return df.withColumns(flags).withColumns(casts)
 
 
@@ -188,7 +193,7 @@ def check_casts(df: DataFrame, table: str) -> DataFrame:
 
 
 def _segment_output(df: DataFrame) -> DataFrame:
-    cols = [c for c in df.columns if c not in LOADER_COLUMNS + ["Row_ID"]
+    cols = [c for c in df.columns if c not in LOADER_COLUMNS + ["Row_ID", "_rescued"]
             and not c.startswith("_bad_")]
     return df.select(*[col(c) for c in cols], "Row_ID",
                      *[c for c in df.columns if c.startswith("_bad_")])
@@ -408,7 +413,10 @@ def clean_segments_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_segments_strict_rescued(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Strict registry keeping serial, ISO and time-suffixed permit dates."""
+    """Strict registry keeping serial, ISO and time-suffixed permit dates.
+
+    Values that do not cast are null in the rows kept that way and fail the job elsewhere.
+    """
     raw = read_table(spark, data_dir, "segments_raw")
     out = job_output_dir(spark, "clean_segments_strict_rescued", data_dir)
     return _write_checked(spark, typed_segments(raw, rescue_dates=True), "pipelines", out)

@@ -1,6 +1,7 @@
 """Lenient and strict cleaning compared with independent DuckDB statements."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from linepack.plans import lenient, lenient_sql, strict, strict_sql
 from linepack.sources.tables import read_table
@@ -62,8 +63,18 @@ def test_rejected_plus_kept_equals_raw(spark, sf001):
     assert strict.clean_wells(wraw).count() + strict.rejected_wells(wraw).count() == wraw.count()
 
 
-def test_rescued_fails_naming_columns(spark, sf001):
+def test_rescued_rows_join_the_strict_ones(spark, sf001):
     raw = read_table(spark, sf001, "segments_raw")
+    rescued = strict.clean_segments(raw, rescue_dates=True).cache()
+    kept = strict.clean_segments(raw)
+    assert rescued.columns == kept.columns and kept.exceptAll(rescued).isEmpty()
+    more = rescued.join(kept.select("Row_ID"), "Row_ID", "left_anti")
+    assert more.count() > 0 and more.filter("Segment_Length_km is null").count() > 0
+
+
+def test_rescue_still_fails_on_bad_values_beside_slash_dates(spark, sf001):
+    # Made-up junk in every row: only rows with a plain slash date may stop the job.
+    raw = read_table(spark, sf001, "segments_raw").withColumn("Segment_Length", F.lit("junk"))
     with pytest.raises(strict.StrictCastError) as err:
         strict.clean_segments(raw, rescue_dates=True)
-    assert "Segment_Length_km" in err.value.columns
+    assert err.value.columns == ["Segment_Length_km"]
