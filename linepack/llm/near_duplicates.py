@@ -136,6 +136,18 @@ def _apart(links: DataFrame, components: DataFrame) -> DataFrame:
     return links.join(ends[0], "u").join(ends[1], "v").filter(F.col("_u") != F.col("_v")).select("u", "v")
 
 
+def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
+    """``components`` after ``links`` between their nodes, found on the graph of components."""
+    ends = [components.select(F.col("id").alias(c), F.col("component").alias(f"_{c}")) for c in "uv"]
+    edges = stored(links.join(ends[0], "u").join(ends[1], "v")
+                        .select(F.col("_u").alias("u"), F.col("_v").alias("v")).distinct())
+    joined = edges.select(F.explode(F.array("u", "v")).alias("id")).distinct()
+    labels = connected_components(joined, edges).select(
+        F.col("id").alias("component"), F.col("component").alias("_label"))
+    return (components.join(labels, "component", "left")
+                      .select("id", F.coalesce("_label", "component").alias("component")))
+
+
 def _across(buckets: DataFrame, components: DataFrame) -> DataFrame:
     """Pairs that share a bucket but no component. Members outside a bucket's
     largest component meet all others; the largest one never meets itself."""
@@ -178,9 +190,9 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     components = stored(connected_components(nodes, links))
     for candidates in (_apart, _across):
         more = stored(candidates(stars if candidates is _apart else buckets, components))
-        if not more.isEmpty():
-            links = stored(links.unionByName(confirm(more, docs, words, percent)))
-            components = stored(connected_components(nodes, links))
+        links = more if more.isEmpty() else stored(confirm(more, docs, words, percent))
+        if not links.isEmpty():
+            components = stored(_merged(components, links))
     labelled = sketch.join(first, "set_sum", "left").join(components, "id", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return labelled.select("doc_id", "n_shingles", component.alias("component_id"),
