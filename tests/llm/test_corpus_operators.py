@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from linepack.llm import (class_model, language_profile, lattice, near_duplicates, packing, quality_trees,
@@ -193,6 +194,21 @@ def test_pieces_decode_to_the_same_text(docs, texts):
     assert {r["doc_id"]: r["text"] for r in got} == {i: t for i, t in texts.items() if i != 11}
 
 
+def encoded(spark, texts):
+    """Ids by the operator and by the model's own encoder."""
+    model = lattice.default_model()
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["ids"] for r in lattice.encode_texts(rows, model).collect()}
+    return [got[i] for i in range(len(texts))], SentencePieceProcessor(model_file=model).encode(texts)
+
+
+def test_ids_are_those_of_the_model(spark, texts):
+    got, want = encoded(spark, [
+        "The international development of governments", "  two   spaces\n\tÉnd 𝄞 ﬁ", "#######", "",
+        "Straßenbahnhaltestelle aaaaaaaaaaa ==== 1000000", "a▁b ▁", texts[1], texts[9]])
+    assert got == want
+
+
 def test_nearest_vectors_with_copies_and_unusable_rows(spark):
     rows = [(i, [float(i % 3), 1.0]) for i in range(60)] + [
         (100, None), (150, [0.0, 0.0]), (200, [float("nan"), 1.0]), (250, [1.0]), (50, [2.0, 1.0])]
