@@ -209,6 +209,14 @@ def test_ids_are_those_of_the_model(spark, texts):
     assert got == want
 
 
+def test_long_runs_are_cut_only_between_pieces(spark, texts):
+    rnd = random.Random(5)
+    got, want = encoded(spark, [
+        "#" * 72, " " * 44 + "word", "_" * 70 + "end", "Donaudampfschifffahrtsgesellschaft" * 3, texts[11],
+        *("".join(rnd.choice(letters) for _ in range(400)) for letters in ("abcdefgh", "e=-", "theinr "))])
+    assert got == want
+
+
 def test_nearest_vectors_with_copies_and_unusable_rows(spark):
     rows = [(i, [float(i % 3), 1.0]) for i in range(60)] + [
         (100, None), (150, [0.0, 0.0]), (200, [float("nan"), 1.0]), (250, [1.0]), (50, [2.0, 1.0])]
