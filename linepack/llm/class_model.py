@@ -5,12 +5,15 @@ tokens, of the probability of the token's class after the class before and of
 the word within its class. The exchange algorithm finds the classes of the
 ``EXCHANGED`` most frequent words: each in turn moves to the class that raises
 the likelihood of the corpus most. Spark counts, over all training texts, which
-classes stand next to each word; after a pass over the words it counts anew. The
-long tail of other words is classed by length in bytes. Moves between classes are
-smoothed with class frequencies, words with half a count.
+classes stand next to each word; after a pass over the words it counts anew. Every
+other word of the training texts then takes the learned class that fits its places
+best. Words that the training texts lack take the class that most words of their
+length seen once have. Moves between classes are smoothed with class frequencies,
+words with half a count.
 
 The driver and the tasks hold the ``FREQUENT`` most frequent words at most. The
-counts of rarer words stay in a table, which their occurrences are joined with.
+classes and counts of rarer words stay in a table, which their occurrences are
+joined with.
 
 Tokens are a text's words, with A-Z as a-z, and one end token. Null and empty
 texts are the end token alone. Repeated rows count as often as they occur. With
@@ -19,12 +22,12 @@ no training texts all words are unknown.
 
 from __future__ import annotations
 
-import secrets
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,14 +43,11 @@ SMOOTHING = 20.0
 
 @dataclass
 class ClassModel:
-    """Classes 0 to ``CLASSES - 1`` are learned, then come those by length, then the end."""
+    """Classes while the exchange runs: 0 to ``CLASSES - 1`` are learned, then come those
+    by length, for words that have no learned class yet, then the end."""
 
     words: np.ndarray                      # hashes of the exchanged words, sorted
     word_class: np.ndarray                 # their classes
-    frequent: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
-    frequent_count: np.ndarray = field(default_factory=lambda: np.zeros(0))
-    move: np.ndarray | None = None         # log10 probability of a class after another
-    within: np.ndarray | None = None       # log10 of the divisor of a word's share in its class
 
     end = CLASSES + LENGTHS
 
@@ -144,89 +144,161 @@ def exchange(word_class: np.ndarray, before: np.ndarray, after: np.ndarray,
     return word_class
 
 
-def fit_classes(texts: DataFrame, counts: DataFrame) -> ClassModel:
-    """Learn the model from ``texts`` and their stored :func:`word_counts`."""
-    top = counts.orderBy(F.desc("n"), "hash").limit(FREQUENT).toArrow()
-    hashes, n = top["hash"].to_numpy().view(np.uint64), top["n"].to_numpy().astype(float)
-    sizes = top["size"].to_numpy()
-    lead = np.argsort(hashes[:EXCHANGED])
-    model = ClassModel(hashes[:EXCHANGED][lead], lead % CLASSES)
+def class_words(texts: DataFrame, counts: DataFrame) -> DataFrame:
+    """The stored :func:`word_counts` of ``texts`` with the learned ``class`` of every word."""
+    top = counts.orderBy(F.desc("n"), "hash").limit(EXCHANGED).toArrow()
+    hashes = top["hash"].to_numpy().view(np.uint64)
+    lead = np.argsort(hashes)
+    model = ClassModel(hashes[lead], lead % CLASSES)
     for _ in range(PASSES):
         before, after, pairs = neighbour_counts(texts, model)
         model.word_class = exchange(model.word_class, before, after, pairs)
     pairs = neighbour_counts(texts, model)[2]
-    order = np.argsort(hashes)
-    model.frequent, model.frequent_count = hashes[order], n[order]
-    held = pairs.sum(0)
-    overall = (held + 0.5) / (held.sum() + 0.5 * len(held))
-    model.move = np.log10((pairs + SMOOTHING * overall) / (pairs.sum(1, keepdims=True) + SMOOTHING))
-    different = np.zeros(len(held))
-    for row in counts.groupBy("size").count().collect():
-        different[CLASSES + row["size"] - 1] = row["count"]
-    np.subtract.at(different, CLASSES + sizes[:EXCHANGED] - 1, 1)
-    np.add.at(different, model.word_class, 1)
-    model.within = np.log10(held + 0.5 * (different + 1))
-    return model
+    lead_classes = texts.sparkSession.createDataFrame(
+        list(zip(model.words.view(np.int64).tolist(), model.word_class.tolist())), "hash long, class int")
+    return counts.join(lead_classes.unionAll(_best_classes(texts, model, pairs)), "hash")
 
 
-def _local_scores(docs: DataFrame, model: ClassModel) -> DataFrame:
-    """What the model alone tells of each row, and the row's words that it does not hold."""
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+def _best_classes(texts: DataFrame, model: ClassModel, pairs: np.ndarray) -> DataFrame:
+    """``hash`` and ``class`` of the words that are not exchanged: of the learned classes,
+    the one that makes the word's places between its neighbours' classes likeliest."""
+    kinds = model.end + 1
+    overall = (pairs.sum(0) + 0.5) / (pairs.sum() + 0.5 * kinds)
+    to = np.log((pairs + SMOOTHING * overall) / (pairs.sum(1, keepdims=True) + SMOOTHING))
+    # Of a class after one neighbour and before the other, less the word's share in the class.
+    fit = (to[:, None, :CLASSES] + to[:CLASSES].T[None] - np.log(pairs.sum(0)[:CLASSES] + 1)).reshape(-1, CLASSES)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = sent.value
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, block in text_blocks(batch.column(0)):
+                now, word, ends = _classes(block, model)
+                cell = np.concatenate([[model.end], now[:-1]]) * kinds + np.concatenate([now[1:], [model.end]])
+                cell, rest = np.delete(cell, ends), np.delete(word, ends) < 0
+                hashes, cell = block.word_hashes[rest], cell[rest]
+                order = np.lexsort((cell, hashes))
+                hashes, cell = hashes[order], cell[order]
+                first = np.flatnonzero(np.concatenate([
+                    [True] * (len(cell) > 0), (hashes[1:] != hashes[:-1]) | (cell[1:] != cell[:-1])]))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes[first].view(np.int64)), pa.array(cell[first], pa.int32()),
+                     pa.array(np.diff(first, append=len(cell)), pa.int64())], names=["hash", "cell", "n"])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                cells = batch.column(1).flatten()
+                sizes = batch.column(1).value_lengths().to_numpy()
+                gain = fit[cells.field("cell").to_numpy()] * cells.field("n").to_numpy()[:, None]
+                best = np.add.reduceat(gain, np.cumsum(sizes) - sizes).argmax(1)
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(best, pa.int32())],
+                                                 names=["hash", "class"])
+
+    # Dealt by word first, so that both groupings find a word's rows together.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (texts.select("text").mapInArrow(places, "hash long, cell int, n long").repartition(tasks, "hash")
+                 .groupBy("hash", "cell").agg(F.sum("n").alias("n"))
+                 .groupBy("hash").agg(F.collect_list(F.struct("cell", "n")).alias("cells"))
+                 .mapInArrow(choose, "hash long, class int"))
+
+
+@dataclass
+class KnownWords:
+    """Classes and counts of words by their sorted hashes."""
+
+    hashes: np.ndarray
+    classes: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, hashes: pa.Array, classes: pa.Array, counts: pa.Array) -> KnownWords:
+        hashes, first = np.unique(hashes.to_numpy().view(np.uint64), return_index=True)
+        return cls(hashes, classes.to_numpy()[first], counts.to_numpy()[first])
+
+
+def _map_classed(docs: DataFrame, words: DataFrame, frequent: Broadcast, unseen: np.ndarray,
+                 kernel: Callable[[pa.Array, TextBlock, np.ndarray, np.ndarray, np.ndarray], pa.RecordBatch],
+                 schema: str) -> DataFrame:
+    """Apply ``kernel`` to blocks of ``docs``: ids, texts, the class of every token, the
+    places of the ends, and the count of every word. Rarer words than the ``frequent``
+    ones come with their row from ``words``; unknown ones have a class by length."""
+    texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text")
+
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, block in text_blocks(batch.column(1)):
-                classes, _, ends = _classes(block, model)
-                before = np.concatenate([[model.end], classes[:-1]])
-                logs = model.move[before, classes] - np.where(
-                    classes == model.end, 0, model.within[classes])
-                bounds = np.concatenate([[0], ends + 1])
-                moves = np.add.reduceat(logs, bounds[:-1])
-                place = _find(model.frequent, block.word_hashes)
-                held = np.concatenate([[0], np.cumsum(place >= 0)])[block.word_bounds]
-                value = np.log10(model.frequent_count[place] + 0.5) if len(model.frequent) else np.zeros(len(place))
-                shares = np.concatenate([[0], np.cumsum(np.where(place >= 0, value, 0))])
-                rare = place < 0
-                limits = np.concatenate([[0], np.cumsum(rare)])[block.word_bounds]
-                # Stored with the row, so that a row keeps its key whatever runs again.
-                keys = np.arange(block.size) + (secrets.randbits(62) >> 22 << 22)
+                places = np.flatnonzero(_find(frequent.value.hashes, block.word_hashes) < 0)
+                rows = np.searchsorted(block.word_bounds, places, "right") - 1 + first
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, block.size), pa.array(keys),
-                     pa.array(np.diff(block.word_bounds) + 1), pa.array(np.diff(held)),
-                     pa.array(np.diff(shares[block.word_bounds])), pa.array(moves),
-                     pa.ListArray.from_arrays(pa.array(limits, pa.int32()),
-                                              pa.array(block.word_hashes[rare].view(np.int64)))],
-                    names=["doc_id", "row", "n_tokens", "held", "shares", "moves", "rare"])
+                    [batch.column(0).take(pa.array(rows)), pa.array(block.word_hashes[places].view(np.int64))],
+                    names=["row", "hash"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, row long, n_tokens long, held long, shares double, moves double, "
-             "rare array<long>")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, block in text_blocks(batch.column(1)):
+                brought = batch.column(2).slice(first, block.size).flatten()
+                starts, stops = block.word_spans
+                classes = unseen[np.minimum(stops - starts, LENGTHS) - 1]
+                counts = np.zeros(len(starts), np.int64)
+                for known in (frequent.value, KnownWords.of(*(brought.field(c) for c in ("hash", "class", "n")))):
+                    place = _find(known.hashes, block.word_hashes)
+                    held = place >= 0
+                    classes[held], counts[held] = known.classes[place[held]], known.counts[place[held]]
+                after = block.word_bounds[1:]
+                yield kernel(batch.column(0).slice(first, block.size), block,
+                             np.insert(classes, after, CLASSES), after + np.arange(len(after)), counts)
+
+    brought = (texts.select("row", "text").mapInArrow(rare, "row long, hash long")
+                    .join(words.select("hash", "class", "n"), "hash")
+                    .groupBy("row").agg(F.collect_set(F.struct("hash", "class", "n")).alias("own")))
+    return texts.join(brought, "row", "left").select("doc_id", "text", "own").mapInArrow(run, schema)
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Score all rows of ``docs`` by a model of the rows of ``training``."""
-    counts = stored(word_counts(training))
-    model = fit_classes(training, counts)
-    texts = training.count()
-    words, different = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    tokens, kinds = words + texts, different + (texts > 0)
-    local = stored(_local_scores(docs, model))
-    rare = (local.select("row", F.explode("rare").alias("hash")).groupBy("row", "hash")
-                 .agg(F.count(F.lit(1)).alias("times"))
-                 .join(counts.select("hash", "n"), "hash", "left")
-                 .groupBy("row").agg(
-                     F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("more"),
-                     F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("found")))
-    known_end = int(texts > 0)
-    within = F.col("shares") + F.coalesce("more", F.lit(0.0))
-    base = (within + float(np.log10(texts + 0.5))
-            - F.col("n_tokens") * float(np.log10(tokens + 0.5 * (kinds + 1))))
-    return local.drop("rare").join(rare, "row", "left").select(
-        "doc_id", "n_tokens",
-        (F.col("held") + F.coalesce("found", F.lit(0)) + known_end).cast("long").alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"),
-        (within + F.col("moves")).alias("score"))
+    words = stored(class_words(training, stored(word_counts(training))))
+    top = words.orderBy(F.desc("n"), "hash").limit(FREQUENT).toArrow().combine_chunks()
+    frequent = docs.sparkSession.sparkContext.broadcast(
+        KnownWords.of(*(top[c].combine_chunks() for c in ("hash", "class", "n"))))
+    # Classes of the words seen once tell most about those never seen.
+    different, once = np.zeros(CLASSES + 1), np.zeros((LENGTHS, CLASSES))
+    for r in words.groupBy("size", "class").agg(F.count(F.lit(1)).alias("all"),
+                                                F.count_if(F.col("n") == 1).alias("once")).collect():
+        different[r["class"]] += r["all"]
+        once[r["size"] - 1, r["class"]] = r["once"]
+    unseen = once.argmax(1)
+    kinds = CLASSES + 1
+
+    def count_pairs(_, block, classes, ends, counts):
+        cells = np.bincount(np.concatenate([[CLASSES], classes[:-1]]) * kinds + classes, minlength=kinds * kinds)
+        return pa.RecordBatch.from_arrays([pa.array(np.arange(kinds * kinds)), pa.array(cells)], names=["cell", "n"])
+
+    pairs = np.zeros(kinds * kinds)
+    for r in _map_classed(training, words, frequent, unseen, count_pairs, "cell long, n long").groupBy(
+            "cell").agg(F.sum("n").alias("n")).collect():
+        pairs[r["cell"]] = r["n"]
+    pairs = pairs.reshape(kinds, kinds)
+    held = pairs.sum(0)
+    overall = (held + 0.5) / (held.sum() + 0.5 * kinds)
+    move = np.log10((pairs + SMOOTHING * overall) / (pairs.sum(1, keepdims=True) + SMOOTHING))
+    within = np.log10(held + 0.5 * (different + 1))
+    within[CLASSES] = 0                      # the end is all of its class
+    texts, tokens = int(held[CLASSES]), int(held.sum())
+    spread = np.log10(tokens + 0.5 * (different.sum() + (texts > 0) + 1))
+
+    def score(ids, block, classes, ends, counts):
+        logs = move[np.concatenate([[CLASSES], classes[:-1]]), classes] - within[classes]
+        moves = np.add.reduceat(logs, np.concatenate([[0], ends[:-1] + 1]))
+        shares = np.concatenate([[0], np.cumsum(np.log10(counts + 0.5))])[block.word_bounds]
+        known = np.concatenate([[0], np.cumsum(counts > 0)])[block.word_bounds]
+        n = np.diff(block.word_bounds) + 1
+        shares = np.diff(shares)
+        return pa.RecordBatch.from_arrays(
+            [ids, pa.array(n), pa.array(np.diff(known) + int(texts > 0)), pa.array(np.full(len(n), tokens)),
+             pa.array(shares + np.log10(texts + 0.5) - n * spread), pa.array(shares + moves)],
+            names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    return _map_classed(docs, words, frequent, unseen, score,
+                        "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -15,6 +16,7 @@ from tokenizers import Tokenizer
 from linepack.llm import (class_model, language_profile, lattice, near_duplicates, packing, quality_trees,
                           repeated_lines, repeated_text, secrets, vector_search)
 from linepack.llm.suffixes import maximal_repeats
+from linepack.llm.textblocks import text_blocks
 from linepack.llm.trigrams import ANY, trigram_query
 
 SCHEMA = "doc_id long, text string, lang string, score string, n_lines int"
@@ -161,6 +163,23 @@ def test_base_language_scores(docs, texts):
         assert r["score"] < 0
 
 
+def test_rare_words_get_learned_classes(spark, monkeypatch):
+    monkeypatch.setattr(class_model, "EXCHANGED", 8)
+    monkeypatch.setattr(class_model, "FREQUENT", 20)
+    # Nouns stand after "the", verbs after "they"; all are rare and of one length.
+    rows = [(i, f"the noun{i % 50:02} is they verb{i % 50:02} it") for i in range(200)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    classes = {r["hash"]: r["class"] for r in class_model.class_words(
+        texts, class_model.word_counts(texts).localCheckpoint()).collect()}
+    kinds = []
+    for kind in ("noun", "verb"):
+        _, block = next(text_blocks(pa.array([" ".join(f"{kind}{i:02}" for i in range(50))])))
+        found = collections.Counter(classes[h] for h in block.word_hashes.view(np.int64).tolist())
+        kinds.append(found.most_common(1)[0])
+    assert kinds[0][0] != kinds[1][0] and min(n for _, n in kinds) >= 45
+    assert set(classes.values()) <= set(range(class_model.CLASSES))
+
+
 def test_quality_trees_separate_held_out_rows():
     rnd = np.random.default_rng(1)
     x = rnd.normal(size=(4000, 5)).astype(np.float32)
