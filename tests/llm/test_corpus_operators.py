@@ -236,6 +236,13 @@ def test_long_runs_are_cut_only_between_pieces(spark, texts):
     assert got == want
 
 
+def test_encoded_documents_tell_whether_their_text_comes_back(spark, tmp_path):
+    rows = [(1, "One  É\n𝄞"), (2, None), (3, ""), (4, "a▁b")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r["doc_id"]: r["same"] for r in lattice.encoded_documents(spark, str(tmp_path)).collect()}
+    assert got == {1: True, 2: True, 3: True, 4: False}
+
+
 def test_nearest_vectors_with_copies_and_unusable_rows(spark):
     rows = [(i, [float(i % 3), 1.0]) for i in range(60)] + [
         (100, None), (150, [0.0, 0.0]), (200, [float("nan"), 1.0]), (250, [1.0]), (50, [2.0, 1.0])]
