@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linepack.functions.geo import grid_cell, usable_point
+from linepack.operators.nearby import around_points
 from linepack.operators.spatial import pairs_within
 from linepack.plans import lenient
 from linepack.sources.tables import read_table
@@ -47,44 +48,25 @@ def link_failures_of(segments: DataFrame, wells: DataFrame, radius_km: float = R
     """Per segment: wells within ``radius_km`` (0 if none) and the nearest distance.
 
     Both are null when the segment has no usable coordinates. ``keep`` names
-    further segment columns carried to the output. Pairs are reduced per
-    segment with a hash aggregate (combined on the map side) before they meet
-    the segments again.
+    further segment columns carried to the output.
     """
-    keep = keep or []
-    pairs = segment_well_pairs_of(segments, wells, radius_km, max_abs_lat)
-    per = pairs.groupBy(F.col("pipeline_id").alias("_pid")).agg(
-        F.count(F.lit(1)).alias("_hits"), F.min("distance_km").alias("_nearest"))
-    joined = segments.join(per, segments["pipeline_id"].eqNullSafe(per["_pid"]), "left")
+    around = around_points(segments, wells, radius_km, max_abs_lat=max_abs_lat)
     usable = usable_point(F.col("lat"), F.col("lon"), max_abs_lat)
-    return joined.select(
+    return segments.join(around, ["lat", "lon"], "left").select(
         "pipeline_id", "lat", "lon",
-        F.when(usable, F.coalesce(F.col("_hits"), F.lit(0))).cast("bigint").alias("nearby_failures"),
-        F.when(usable, F.col("_nearest")).alias("nearest_km"), *keep)
+        F.when(usable, F.coalesce(F.col("hits"), F.lit(0))).cast("bigint").alias("nearby_failures"),
+        "nearest_km", *(keep or []))
 
 
 def nearest_segments_of(wells: DataFrame, segments: DataFrame, well_key: str = "load_seq",
                         radius_km: float = RADIUS_KM,
                         max_abs_lat: float = MAX_ABS_LAT) -> DataFrame:
-    """Per well row: segments within ``radius_km`` and the nearest one (ties: smallest id).
-
-    Count, nearest distance and nearest id come from one aggregation over the
-    pairs, combined on the map side, so a well with many nearby segments
-    never gathers them in one task.
-    """
-    s = segments.select("pipeline_id", "lat", "lon")
-    w = wells.select(well_key, F.col("lat").alias("n_lat"), F.col("lon").alias("n_lon"))
-    pairs = pairs_within(s, w, radius_km, max_abs_lat=max_abs_lat)
-    order = F.struct(F.col("distance_km"), F.col("pipeline_id").isNull(), F.col("pipeline_id"))
-    per = pairs.groupBy(well_key).agg(F.count(F.lit(1)).alias("_hits"),
-                                      F.min("distance_km").alias("_nearest"),
-                                      F.min_by("pipeline_id", order).alias("_best"))
-    usable = usable_point(F.col("n_lat"), F.col("n_lon"), max_abs_lat)
-    return w.join(per, well_key, "left").select(
-        well_key,
-        F.when(usable, F.coalesce(F.col("_hits"), F.lit(0))).cast("bigint").alias("nearby_segments"),
-        F.when(usable, F.col("_best")).alias("nearest_pipeline_id"),
-        F.when(usable, F.col("_nearest")).alias("nearest_km"))
+    """Per well row: segments within ``radius_km`` and the nearest one (ties: smallest id)."""
+    around = around_points(wells, segments, radius_km, "pipeline_id", max_abs_lat=max_abs_lat)
+    usable = usable_point(F.col("lat"), F.col("lon"), max_abs_lat)
+    return wells.select(well_key, "lat", "lon").join(around, ["lat", "lon"], "left").select(
+        well_key, F.when(usable, F.coalesce(F.col("hits"), F.lit(0))).cast("bigint").alias("nearby_segments"),
+        F.col("nearest_key").alias("nearest_pipeline_id"), "nearest_km")
 
 
 def hotspots_of(segments: DataFrame, wells: DataFrame,
