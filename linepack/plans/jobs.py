@@ -12,7 +12,6 @@ repaired by running it again; raw tables are only read.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -21,8 +20,9 @@ from linepack.operators.columns import describe_schema
 from linepack.operators.profiling import null_counts, table_shape
 from linepack.plans import lenient, strict
 from linepack.plans.profiles import duplicate_keys
-from linepack.session import job_output_dir, new_run_dir
-from linepack.sources.sinks import clone_table, reload_table, write_csv, write_table
+from linepack.session import job_output_dir
+from linepack.sources.sinks import write_csv, write_table
+from linepack.sources.snapshots import create_tables, read_current, replace_tables
 from linepack.sources.tables import read_csv, read_table, with_load_order
 
 COPY_SCHEMA = StructType([StructField("table", StringType(), False),
@@ -86,29 +86,20 @@ def run_strict_csv(spark: SparkSession, segments_csv: str, wells_csv: str, out_d
 
     The files are parsed once, into working tables from which all outputs come.
     """
-    for path, target in ((segments_csv, "pipelines_mod"), (wells_csv, "well_failures_mod")):
-        write_table(read_delivered_csv(spark, path), f"{out_dir}/work/{target}")
+    replace_tables(spark, f"{out_dir}/work", {"pipelines_mod": read_delivered_csv(spark, segments_csv),
+                                              "well_failures_mod": read_delivered_csv(spark, wells_csv)})
     clean_working_tables(spark, out_dir)
     return spark.read.parquet(f"{out_dir}/pipelines_clean")
 
 
-def copy_to_working(spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame:
-    """Clone each raw table to its working table; a second call reloads instead."""
-    rows = []
-    for raw, target in WORKING_TABLES.items():
-        source = read_table(spark, data_dir, raw)
-        path = f"{work_dir}/{target}"
-        try:
-            n = clone_table(spark, source, path)
-        except AnalysisException:
-            n = reload_table(spark, source, path)
-        rows.append((target, n))
-    return spark.createDataFrame(rows, COPY_SCHEMA)
+def working_copies(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The raw rows for each working table."""
+    return {target: read_table(spark, data_dir, raw) for raw, target in WORKING_TABLES.items()}
 
 
 def run_strict(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """The whole strict job; returns raw, duplicate and clean row counts per table."""
-    copy_to_working(spark, data_dir, f"{out_dir}/work")
+    replace_tables(spark, f"{out_dir}/work", working_copies(spark, data_dir))
     seg_mod, well_mod = clean_working_tables(spark, out_dir)
     rows = []
     for name, mod, key, clean in (("pipelines", seg_mod, "Pipeline_Licence_Segment_Id", "pipelines_clean"),
@@ -124,8 +115,8 @@ def clean_working_tables(spark: SparkSession, out_dir: str) -> tuple[DataFrame,
     Both typed tables are staged and checked before either is published, so
     a failing check leaves both earlier outputs in place.
     """
-    seg_mod = spark.read.parquet(f"{out_dir}/work/pipelines_mod")
-    well_mod = spark.read.parquet(f"{out_dir}/work/well_failures_mod")
+    seg_mod = read_current(spark, f"{out_dir}/work", "pipelines_mod")
+    well_mod = read_current(spark, f"{out_dir}/work", "well_failures_mod")
     write_table(strict.invalid_wall_thickness(seg_mod), f"{out_dir}/audit_wall_thickness")
     write_table(duplicate_keys(seg_mod.select("Pipeline_Licence_Segment_Id", "load_seq"),
                                ["Pipeline_Licence_Segment_Id"], "load_seq"),
@@ -157,19 +148,17 @@ def strict_cleaning_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clone_working_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy both raw tables to new working tables; fails if a target already exists."""
-    work = new_run_dir(spark, "clone_working_tables")
-    rows = [(target, clone_table(spark, read_table(spark, data_dir, raw), f"{work}/{target}"))
-            for raw, target in WORKING_TABLES.items()]
-    return spark.createDataFrame(rows, COPY_SCHEMA)
+    """Copy both raw tables to new working tables; fails and changes nothing if one exists."""
+    copied = create_tables(spark, job_output_dir(spark, "clone_working_tables", data_dir),
+                           working_copies(spark, data_dir))
+    return spark.createDataFrame(list(copied.items()), COPY_SCHEMA)
 
 
 def reload_working_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the whole content of both working tables with the raw rows."""
-    work = job_output_dir(spark, "working_tables", data_dir)
-    rows = [(target, reload_table(spark, read_table(spark, data_dir, raw), f"{work}/{target}"))
-            for raw, target in WORKING_TABLES.items()]
-    return spark.createDataFrame(rows, COPY_SCHEMA)
+    """Replace the content of both working tables with the raw rows, in one step."""
+    copied = replace_tables(spark, job_output_dir(spark, "reload_working_tables", data_dir),
+                            working_copies(spark, data_dir))
+    return spark.createDataFrame(list(copied.items()), COPY_SCHEMA)
 
 
 def clean_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -129,6 +129,11 @@ def parsed_well_rows(raw: DataFrame, order_by: str = "load_seq") -> DataFrame:
     return parse_well_values(df)
 
 
+def parsed_segment_rows(raw: DataFrame, order_by: str = "load_seq", extra: list[str] | None = None) -> DataFrame:
+    """Every raw registry row (no dedup) with the lenient NA-token and parsing rules."""
+    return parse_segment_values(_prepare(raw, SEGMENT_COLUMNS, order_by, extra or []))
+
+
 def _cast_failures(parsed: DataFrame, columns: dict[str, str], key: str, within: list[str],
                    order_by: str) -> DataFrame:
     lost = [(col(f"_text_{c}").isNotNull() & col(c).isNull()).cast("int") for c in columns.values()]

@@ -69,18 +69,16 @@ def stored_form(clean: DataFrame) -> DataFrame:
         F.lit("BASE").alias("kind"), *VALUE_COLUMNS)
 
 
-def merge_registry(stored: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Per segment id keep the candidate with the largest (change time, change_seq).
+def newest_rows(rows: DataFrame) -> DataFrame:
+    """Per segment id the row with the largest (change time, change_seq), in stored form.
 
-    ``stored`` and ``candidates`` share the stored form (see :func:`stored_form`).
     One aggregation with partial combining on the map side, so a segment with
     many changes never gathers them in one task. Deleted segments stay as
     tombstones (kind ``DELETE``).
     """
-    both = stored.unionByName(candidates.select(*stored.columns))
-    order = F.struct(F.col("_time"), F.col("last_change_seq"),
-                     F.struct(*[c for c in stored.columns if c not in ("pipeline_id",)]).alias("row"))
-    best = both.groupBy("pipeline_id").agg(F.max(order).alias("_best"))
+    order = F.struct("_time", "last_change_seq",
+                     F.struct(*[c for c in rows.columns if c != "pipeline_id"]).alias("row"))
+    best = rows.groupBy("pipeline_id").agg(F.max(order).alias("_best"))
     return best.select("pipeline_id", "_best.row.*")
 
 
@@ -91,7 +89,7 @@ def visible_registry(stored: DataFrame) -> DataFrame:
 
 def upsert(clean: DataFrame, updates: DataFrame) -> DataFrame:
     """The stored registry after applying every change in ``updates`` to ``clean``."""
-    return merge_registry(stored_form(clean), parsed_changes(collapse_changes(updates)))
+    return newest_rows(stored_form(clean).unionByName(parsed_changes(collapse_changes(updates))))
 
 
 def version_history(updates: DataFrame) -> DataFrame:

@@ -82,11 +82,6 @@ def output_root(spark: SparkSession) -> str:
     return root.rstrip("/") + ("/linepack" if not _conf(spark, OUTPUT_DIR_KEY) else "")
 
 
-def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh, never-used folder for one run of ``job`` under the output root."""
-    return f"{output_root(spark)}/{job}/run-{uuid.uuid4().hex}"
-
-
 def job_output_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     """A stable output folder for ``job`` run over ``data_dir``.
 

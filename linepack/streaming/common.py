@@ -1,18 +1,18 @@
-"""Feed reading, checkpoint folders and idempotent writes shared by the streams."""
+"""Feed reading, checkpoint folders and tables merged batch by batch."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from linepack.sources.snapshots import current, read_if_written, replace_tables
 from linepack.sources.tables import RAW_SCHEMAS
 
-# Hash buckets of a continuously merged table; a micro-batch rewrites only the buckets it touches.
-BUCKETS = 256
+# Micro-batches after which a continuously merged table is written anew.
+COMPACT_EVERY = 20
 
 
 def read_feed(spark: SparkSession, folder: str, table: str,
@@ -43,42 +43,33 @@ def run_until_idle(writer: DataStreamWriter, checkpoint: str) -> None:
         raise query.exception()
 
 
-def try_read(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing has been written there yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def add_batch(batch: DataFrame, root: str, batch_id: int) -> None:
+    """Store the rows of one micro-batch under ``root``; a replay puts the same rows in their place."""
+    batch.write.mode("overwrite").parquet(f"{root}/batches/batch={batch_id}")
 
 
-def bucket_of(key: str, buckets: int = BUCKETS):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def merged(spark: SparkSession, root: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+    """The rows left by ``merge`` of everything stored under ``root``; None if there is nothing yet.
+
+    ``merge`` picks one row for each key, whatever the order and number of copies.
+    """
+    base = current(spark, root).get("base")
+    batches = read_if_written(spark, f"{root}/batches")
+    if batches is not None:
+        batches = batches.filter(F.col("batch") > (-1 if base is None else base.upto)).drop("batch")
+    if base is None:
+        return None if batches is None else merge(batches)
+    stored = spark.read.parquet(base.folder)
+    return stored if batches is None else merge(stored.unionByName(batches))
 
 
-def merge_into_buckets(batch: DataFrame, target: str, key: str,
-                       merge: Callable[[DataFrame, DataFrame], DataFrame],
-                       buckets: int = BUCKETS) -> None:
-    """Merge ``batch`` into the bucketed table at ``target``.
+def merge_batch(batch: DataFrame, root: str, batch_id: int, merge: Callable[[DataFrame], DataFrame],
+                every: int = COMPACT_EVERY) -> None:
+    """Store a micro-batch, and after each ``every`` of them merge all into a new base.
 
-    Only the hash buckets the batch touches are read and rewritten (dynamic
-    partition overwrite). ``merge(existing, batch)`` returns the new rows of
-    those buckets and must be idempotent, so a replayed batch leaves the
-    table as it was. The merged rows are staged first, because a table cannot
-    be overwritten while it is being read.
+    So a batch costs its own size, and a reader merges a bounded number of batches.
     """
-    spark = batch.sparkSession
-    b = batch.withColumn("_bucket", bucket_of(key, buckets))
-    touched = [r[0] for r in b.select("_bucket").distinct().collect()]
-    if not touched:
-        return
-    current = try_read(spark, target)
-    if current is None:
-        existing = spark.createDataFrame([], b.schema)
-    else:
-        existing = current.filter(F.col("_bucket").isin(touched)).select(*b.columns)
-    merged = merge(existing, b)
-    staging = target.rstrip("/") + "_staging"
-    merged.select(*b.columns).write.mode("overwrite").parquet(staging)
-    # One file per touched bucket, not one per task and bucket.
-    (spark.read.parquet(staging).repartition("_bucket").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(target))
+    add_batch(merge(batch), root, batch_id)
+    if (batch_id + 1) % every == 0:
+        spark = batch.sparkSession
+        replace_tables(spark, root, {"base": merged(spark, root, merge)}, upto=batch_id)

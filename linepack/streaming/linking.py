@@ -15,8 +15,9 @@ from linepack.functions.geo import usable_point
 from linepack.plans import lenient, risk
 from linepack.session import job_output_dir
 from linepack.sources.sinks import write_table
+from linepack.sources.snapshots import read_if_written
 from linepack.sources.tables import read_table
-from linepack.streaming.common import read_feed, run_until_idle, stream_checkpoint, try_read
+from linepack.streaming.common import read_feed, run_until_idle, stream_checkpoint
 
 LINK_COLUMNS = ["load_seq", "nearby_segments", "nearest_pipeline_id", "nearest_km"]
 
@@ -41,7 +42,7 @@ def link_batch(batch_rows: DataFrame, batch_id: int, segments_path: str, out: st
     usable = batch_rows.filter(usable_point(F.col("lat"), F.col("lon")))
     bands = sorted({b + d for (b,) in usable.select(lat_band(F.col("lat"))).distinct().collect()
                     for d in (-1, 0, 1)})
-    stored = try_read(spark, segments_path)
+    stored = read_if_written(spark, segments_path)
     if stored is None or not bands:
         segments = spark.createDataFrame([], "pipeline_id string, lat double, lon double")
     else:
@@ -59,7 +60,7 @@ def link_stream(spark: SparkSession, segments: DataFrame, feed_dir: str, out: st
     writer = rows.writeStream.foreachBatch(
         lambda df, batch_id: link_batch(df, batch_id, segments_path, out))
     run_until_idle(writer, checkpoint)
-    links = try_read(spark, f"{out}/links")
+    links = read_if_written(spark, f"{out}/links")
     if links is None:
         return spark.createDataFrame(
             [], "load_seq bigint, nearby_segments bigint, nearest_pipeline_id string, nearest_km double")

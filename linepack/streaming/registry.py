@@ -7,29 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from linepack.plans import lenient, registry
 from linepack.session import job_output_dir
 from linepack.sources.tables import read_table
-from linepack.streaming.common import (bucket_of, merge_into_buckets, read_feed, run_until_idle,
-                                       stream_checkpoint, try_read)
+from linepack.sources.snapshots import current, replace_tables
+from linepack.streaming.common import (merge_batch, merged, read_feed, run_until_idle,
+                                       stream_checkpoint)
 
 
 def initialise_registry(clean: DataFrame, table: str) -> None:
-    """Store the clean registry as the merge target, once.
-
-    A marker written after the table tells a restart that the base is
-    complete; without it the base is written again (replacing partial output).
-    """
+    """Store the clean registry as what changes are merged into, once."""
     spark = clean.sparkSession
-    if try_read(spark, f"{table}_base_done") is not None:
-        return
-    (registry.stored_form(clean).withColumn("_bucket", bucket_of("pipeline_id"))
-        .repartition("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(table))
-    spark.createDataFrame([(True,)], "done boolean").write.mode("overwrite").parquet(
-        f"{table}_base_done")
+    if "base" not in current(spark, table):
+        replace_tables(spark, table, {"base": registry.stored_form(clean)}, upto=-1)
 
 
-def apply_changes(batch: DataFrame, table: str) -> None:
-    """Merge one micro-batch of change rows; replays and late old changes are harmless."""
+def apply_changes(batch: DataFrame, table: str, batch_id: int) -> None:
+    """Add one micro-batch of change rows; replays and late old changes are harmless."""
     changes = registry.parsed_changes(registry.collapse_changes(batch))
-    merge_into_buckets(changes, table, "pipeline_id", registry.merge_registry)
+    merge_batch(changes, table, batch_id, registry.newest_rows)
 
 
 def registry_stream(spark: SparkSession, clean: DataFrame, feed_dir: str, out: str,
@@ -38,8 +31,8 @@ def registry_stream(spark: SparkSession, clean: DataFrame, feed_dir: str, out: s
     table = f"{out}/registry"
     initialise_registry(clean, table)
     feed = read_feed(spark, feed_dir, "segment_updates", max_files_per_trigger)
-    run_until_idle(feed.writeStream.foreachBatch(lambda df, _: apply_changes(df, table)), checkpoint)
-    return registry.visible_registry(spark.read.parquet(table))
+    run_until_idle(feed.writeStream.foreachBatch(lambda df, batch_id: apply_changes(df, table, batch_id)), checkpoint)
+    return registry.visible_registry(merged(spark, table, registry.newest_rows))
 
 
 def stream_registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,5 +41,3 @@ def stream_registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_output_dir(spark, "stream_registry_upsert", data_dir)
     return registry_stream(spark, clean, data_dir, out,
                            stream_checkpoint(out))
-
-

@@ -10,20 +10,15 @@ from linepack.functions.text import col, is_blank, null_na_tokens
 from linepack.operators.dedup import keep_first
 from linepack.plans import lenient, strict
 from linepack.session import job_output_dir
-from linepack.streaming.common import (bucket_of, merge_into_buckets, read_feed,
-                                       run_until_idle, stream_checkpoint, try_read)
+from linepack.sources.snapshots import read_if_written
+from linepack.sources.tables import RAW_SCHEMAS
+from linepack.streaming.common import merge_batch, merged, read_feed, run_until_idle, stream_checkpoint
 
 FEED = "well_failures_raw"
 
 
-def _keep_earliest(existing: DataFrame, batch: DataFrame) -> DataFrame:
-    return keep_first(existing.unionByName(batch), ["licence_number"], "load_seq")
-
-
-def upsert_clean_wells(batch_rows: DataFrame, table: str) -> None:
-    """Merge a batch of parsed failure rows into the clean table (first row per licence wins)."""
-    merge_into_buckets(keep_first(batch_rows, ["licence_number"], "load_seq"), table,
-                       "licence_number", _keep_earliest)
+def earliest_rows(rows: DataFrame) -> DataFrame:
+    return keep_first(rows, ["licence_number"], "load_seq")
 
 
 def clean_wells_stream(spark: SparkSession, feed_dir: str, out: str, checkpoint: str,
@@ -31,99 +26,23 @@ def clean_wells_stream(spark: SparkSession, feed_dir: str, out: str, checkpoint:
     """Keep the lenient clean failure table up to date with the feed; return it."""
     rows = lenient.parsed_well_rows(read_feed(spark, feed_dir, FEED, max_files_per_trigger))
     table = f"{out}/clean_wells"
-    writer = rows.writeStream.foreachBatch(lambda df, _: upsert_clean_wells(df, table))
+    writer = rows.writeStream.foreachBatch(
+        lambda df, batch_id: merge_batch(df, table, batch_id, earliest_rows))
     run_until_idle(writer, checkpoint)
-    return spark.read.parquet(table).select(*lenient.WELL_OUTPUT)
-
-
-# ---------------------------------------------------------------- running company totals
-
-
-def _contributions(rows: DataFrame, sign: int) -> DataFrame:
-    depth = F.col("failure_top_depth_mkb")
-    return rows.filter(F.col("company_name").isNotNull()).select(
-        "company_name", F.lit(sign).cast("bigint").alias("n"),
-        F.when(depth.isNotNull(), depth * sign).alias("depth_sum"),
-        F.when(depth.isNotNull(), F.lit(sign)).otherwise(F.lit(0)).cast("bigint").alias("depth_n"))
-
-
-def _latest_totals(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest totals version (scans every version's batch id; used once per run)."""
-    totals = try_read(spark, path)
-    if totals is None:
-        return None
-    last = totals.agg(F.max("batch")).first()[0]
-    return totals.filter(F.col("batch") == last)
-
-
-def _totals_version(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """The totals written by ``batch_id``, read by partition pruning; None if absent.
-
-    Every version holds a marker row (NULL company, n = 0), so an empty
-    version still counts as written.
-    """
-    totals = try_read(spark, path)
-    if totals is None:
-        return None
-    version = totals.filter(F.col("batch") == F.lit(batch_id))
-    return version if version.limit(1).count() > 0 else None
-
-
-def company_totals_batch(batch_rows: DataFrame, batch_id: int, table: str, totals_path: str) -> None:
-    """Apply one batch to the running per-company totals, then to the clean table.
-
-    The totals change by the batch's new first rows minus the rows they
-    replace; only the clean table's buckets holding the batch's licences are
-    read. Totals are stored as one version per batch id, and a batch whose
-    version exists is not applied again, so a replay never double counts.
-    """
-    spark = batch_rows.sparkSession
-    firsts = keep_first(batch_rows, ["licence_number"], "load_seq")
-    done = _totals_version(spark, totals_path, batch_id) is not None
-    if not done:
-        latest = _totals_version(spark, totals_path, batch_id - 1)
-        if latest is None:
-            latest = _latest_totals(spark, totals_path)
-        current = try_read(spark, table)
-        if current is None:
-            old = spark.createDataFrame([], firsts.schema)
-        else:
-            touched = [r[0] for r in firsts.select(bucket_of("licence_number")).distinct().collect()]
-            candidates = current.filter(F.col("_bucket").isin(touched)).select(*firsts.columns)
-            old = candidates.join(
-                firsts.select("licence_number"),
-                candidates["licence_number"].eqNullSafe(firsts["licence_number"]), "left_semi")
-        winners = keep_first(old.unionByName(firsts), ["licence_number"], "load_seq")
-        replaced = old.join(winners.select("load_seq"), "load_seq", "left_anti")
-        added = winners.join(old.select("load_seq"), "load_seq", "left_anti")
-        delta = _contributions(added, 1).unionByName(_contributions(replaced, -1))
-        if latest is not None:
-            delta = delta.unionByName(latest.select("company_name", "n", "depth_sum", "depth_n"))
-        delta = delta.filter(F.col("company_name").isNotNull())
-        totals = (delta.groupBy("company_name")
-                       .agg(F.sum("n").alias("n"), F.sum("depth_sum").alias("depth_sum"),
-                            F.sum("depth_n").alias("depth_n"))
-                       .filter(F.col("n") > 0))
-        marker = spark.createDataFrame([(None, 0, None, 0)], totals.schema)
-        totals = totals.unionByName(marker).withColumn("batch", F.lit(batch_id).cast("bigint"))
-        totals.write.mode("overwrite").parquet(f"{totals_path}/batch={batch_id}")
-    merge_into_buckets(firsts, table, "licence_number", _keep_earliest)
+    wells = merged(spark, table, earliest_rows)
+    if wells is None:
+        wells = lenient.parsed_well_rows(spark.createDataFrame([], RAW_SCHEMAS[FEED]))
+    return wells.select(*lenient.WELL_OUTPUT)
 
 
 def failures_by_company_stream(spark: SparkSession, feed_dir: str, out: str, checkpoint: str,
                                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running failure count and mean top depth per company; returns the latest totals."""
-    rows = lenient.parsed_well_rows(read_feed(spark, feed_dir, FEED, max_files_per_trigger))
-    table, totals = f"{out}/clean_wells", f"{out}/company_totals"
-    writer = rows.writeStream.foreachBatch(
-        lambda df, batch_id: company_totals_batch(df, batch_id, table, totals))
-    run_until_idle(writer, checkpoint)
-    latest = _latest_totals(spark, totals)
-    if latest is None:
-        return spark.createDataFrame([], "company_name string, failure_count bigint, avg_top_depth double")
-    return latest.filter(F.col("company_name").isNotNull()).select(
-        "company_name", F.col("n").alias("failure_count"),
-        F.when(F.col("depth_n") > 0, F.col("depth_sum") / F.col("depth_n")).alias("avg_top_depth"))
+    """Failure count and mean top depth per company over what the feed has brought so far.
+
+    They are summed from the merged table, so a replayed batch can't count twice.
+    """
+    return lenient.failures_by_company(
+        clean_wells_stream(spark, feed_dir, out, checkpoint, max_files_per_trigger))
 
 
 # ---------------------------------------------------------------- per-day arrivals
@@ -156,7 +75,7 @@ def failures_per_day_stream(spark: SparkSession, feed_dir: str, out: str, checkp
             lambda df, _, p=path: df.write.mode("overwrite").parquet(p))
         run_until_idle(writer, f"{checkpoint}-{name}")
     c = spark.read.parquet(f"{out}/counts")
-    lic = try_read(spark, f"{out}/licences")
+    lic = read_if_written(spark, f"{out}/licences")
     if lic is None:
         lic = spark.createDataFrame([], "day_start timestamp, distinct_licences bigint")
     return (c.join(lic, "day_start", "left")

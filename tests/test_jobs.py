@@ -5,9 +5,13 @@ import tempfile
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from linepack.plans import jobs, lenient, lenient_sql
+from linepack.session import job_output_dir
 from linepack.sources.sinks import clone_table, write_csv
+from linepack.sources.snapshots import (TableExistsError, current, read_current, replace_tables,
+                                        superseded)
 from linepack.sources.tables import read_csv, read_table
 from tests.helpers import assert_same_rows
 
@@ -36,12 +40,30 @@ def test_clone_refuses_existing_target(spark, sf001):
         clone_table(spark, src, os.path.join(out, "t"))
 
 
-def test_clone_and_reload_counts(spark, sf001):
-    rows = {r.table: r.rows for r in jobs.clone_working_tables(spark, sf001).collect()}
-    assert rows == {"pipelines_mod": 12500, "well_failures_mod": 800}
-    first = {r.table: r.rows for r in jobs.reload_working_tables(spark, sf001).collect()}
-    second = {r.table: r.rows for r in jobs.reload_working_tables(spark, sf001).collect()}
-    assert first == second == rows
+def test_second_clone_is_refused_and_changes_nothing(spark, sf001):
+    counts = {"pipelines_mod": 12500, "well_failures_mod": 800}
+    assert {r.table: r.rows for r in jobs.clone_working_tables(spark, sf001).collect()} == counts
+    root = job_output_dir(spark, "clone_working_tables", sf001)
+    before = current(spark, root)
+    with pytest.raises(TableExistsError):
+        jobs.clone_working_tables(spark, sf001)
+    assert current(spark, root) == before
+    copy = read_current(spark, root, "well_failures_mod")
+    assert_same_rows(copy, "SELECT * FROM well_failures_raw", sf001)
+
+
+def test_a_reload_that_stops_leaves_both_old_tables(spark, sf001):
+    counts = {"pipelines_mod": 12500, "well_failures_mod": 800}
+    for _ in range(2):
+        assert {r.table: r.rows for r in jobs.reload_working_tables(spark, sf001).collect()} == counts
+    root = job_output_dir(spark, "reload_working_tables", sf001)
+    before = current(spark, root)
+    assert len(superseded(spark, root)) == 2
+    broken = spark.range(3).select(F.raise_error(F.lit("stopped here")).alias("x"))
+    with pytest.raises(Exception, match="stopped here"):
+        replace_tables(spark, root, {"pipelines_mod": spark.range(5), "well_failures_mod": broken})
+    assert current(spark, root) == before
+    assert read_current(spark, root, "pipelines_mod").count() == 12500
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -67,8 +89,6 @@ def test_csv_keeps_awkward_text(spark):
 def test_csv_export_with_spreadsheet_headers_cleans_like_the_table(spark, sf001):
     """A failure list delivered as several CSV files with spreadsheet-style headers
     (made up here from the test table) cleans to the same rows as the table."""
-    from pyspark.sql import functions as F
-
     headers = {"Licence_Number": "01.Licence Number", "Licensee_Name": "03.Licensee Name",
                "Failure_Top_Depth_mKB": "10.Failure Top Depth (mKB)",
                "Failure_Bottom_Depth_mKB": "11.Failure Depth Bottom (mKB)",
@@ -106,7 +126,6 @@ def test_clone_to_a_catalog_table(spark, sf001):
 
 
 def test_runs_write_their_reports(spark, sf001):
-    from linepack.session import job_output_dir
     jobs.lenient_cleaning_run(spark, sf001).count()
     out = job_output_dir(spark, "lenient_cleaning_run", sf001)
     cols = spark.read.parquet(f"{out}/profile_columns")
@@ -127,7 +146,6 @@ def test_run_summaries_match_sql(spark, sf001):
     from linepack.plans import profiles_sql, strict_sql
     assert_same_rows(jobs.strict_cleaning_run(spark, sf001), strict_sql.STRICT_CLEANING_RUN_SQL, sf001)
     assert_same_rows(jobs.reload_working_tables(spark, sf001), profiles_sql.WORKING_TABLE_ROWS_SQL, sf001)
-    assert_same_rows(jobs.clone_working_tables(spark, sf001), profiles_sql.WORKING_TABLE_ROWS_SQL, sf001)
 
 
 def test_command_line_lists_and_runs_jobs(spark, sf001, capsys):
@@ -152,14 +170,3 @@ def test_failed_check_leaves_published_table_untouched(spark):
     with pytest.raises(strict.StrictCastError):
         strict._write_checked(spark, bad, "pipelines", out)
     assert spark.read.parquet(out).count() == 2
-
-
-def test_reload_repairs_an_interrupted_reload(spark, sf001):
-    from linepack.session import job_output_dir
-    work = job_output_dir(spark, "working_tables", sf001)
-    # Leave a partial copy behind, as a reload stopped half way would.
-    read_table(spark, sf001, "segments_raw").limit(10).write.mode("overwrite").parquet(
-        f"{work}/pipelines_mod")
-    rows = {r.table: r.rows for r in jobs.reload_working_tables(spark, sf001).collect()}
-    assert rows == {"pipelines_mod": 12500, "well_failures_mod": 800}
-    assert spark.read.parquet(f"{work}/pipelines_mod").count() == 12500

@@ -31,7 +31,7 @@ def test_upsert_replay_changes_nothing(spark, sf001):
     clean = lenient.clean_segments(read_table(spark, sf001, "segments_raw"))
     updates = read_table(spark, sf001, "segment_updates")
     once = registry.upsert(clean, updates)
-    twice = registry.merge_registry(once, registry.parsed_changes(registry.collapse_changes(updates)))
+    twice = registry.newest_rows(once.unionByName(registry.parsed_changes(registry.collapse_changes(updates))))
     a = registry.visible_registry(once)
     b = registry.visible_registry(twice)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

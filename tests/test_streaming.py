@@ -8,8 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from linepack.plans import lenient, lenient_sql, registry_sql, risk_sql, strict_sql
+from linepack.sources.snapshots import current
 from linepack.sources.tables import read_table
-from linepack.streaming import linking, registry as sreg, wells
+from linepack.streaming import common, linking, registry as sreg, wells
 from tests.helpers import assert_same_rows, duckdb_rows
 
 
@@ -44,13 +45,20 @@ def test_stream_clean_wells_equals_batch(spark, folder, out, request):
     assert_same_rows(again, lenient_sql.CLEAN_WELLS_LENIENT_SQL, d)
 
 
-def test_replayed_batch_changes_nothing(spark, sf001, out):
+@pytest.mark.parametrize("every", [2, 20])
+def test_batches_are_merged_once_whatever_stops(spark, sf001, out, every):
     rows = lenient.parsed_well_rows(read_table(spark, sf001, "well_failures_raw"))
     table = os.path.join(out, "t")
-    wells.upsert_clean_wells(rows, table)
-    wells.upsert_clean_wells(rows, table)
-    got = spark.read.parquet(table).select(*lenient.WELL_OUTPUT)
+    assert common.merged(spark, table, wells.earliest_rows) is None
+    parts = [rows.filter(f"load_seq % 3 = {i}") for i in range(3)]
+    for i, part in enumerate(parts):
+        common.merge_batch(part, table, i, wells.earliest_rows, every)
+        common.merge_batch(part, table, i, wells.earliest_rows, every)  # replayed after a stop
+    # A merged base whose commit was never written is as good as none.
+    parts[0].limit(5).write.parquet(f"{table}/base/left-behind")
+    got = common.merged(spark, table, wells.earliest_rows).select(*lenient.WELL_OUTPUT)
     assert_same_rows(got, lenient_sql.CLEAN_WELLS_LENIENT_SQL, sf001)
+    assert ("base" in current(spark, table)) == (every == 2)
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -62,8 +70,7 @@ def test_stream_company_totals_equal_batch(spark, folder, out, request):
     assert_same_rows(got, lenient_sql.FAILURES_BY_COMPANY_SQL, sf001)
     # A replay of the last batch must not count it twice.
     rows = lenient.parsed_well_rows(read_table(spark, sf001, "well_failures_raw"))
-    wells.company_totals_batch(rows, 4, os.path.join(out, "clean_wells"),
-                               os.path.join(out, "company_totals"))
+    common.merge_batch(rows, os.path.join(out, "clean_wells"), 4, wells.earliest_rows)
     again = wells.failures_by_company_stream(spark, feed, out, ck, max_files_per_trigger=1)
     assert_same_rows(again, lenient_sql.FAILURES_BY_COMPANY_SQL, sf001)
 
@@ -140,8 +147,8 @@ def test_registry_batch_replay_and_late_old_changes_change_nothing(spark, sf001,
     sreg.initialise_registry(clean, table)
     newest = updates.filter(F.col("change_seq") > 600)
     oldest = updates.filter(F.col("change_seq") <= 600)
-    sreg.apply_changes(newest, table)
-    sreg.apply_changes(newest, table)
-    sreg.apply_changes(oldest, table)
-    got = registry.visible_registry(spark.read.parquet(table))
+    sreg.initialise_registry(clean.limit(0), table)
+    for batch_id, changes in enumerate((newest, newest, oldest)):
+        sreg.apply_changes(changes, table, batch_id)
+    got = registry.visible_registry(common.merged(spark, table, registry.newest_rows))
     assert_same_rows(got, registry_sql.REGISTRY_UPSERT_SQL, sf001)
