@@ -32,7 +32,7 @@ from linepack.session import stored
 
 WORDS = 5
 PERCENT = 75
-BINS, BAND_ROWS = 256, 5
+BINS, BAND_ROWS = 512, 8
 # A set with fewer runs than this finds all its partners by its smallest hashes.
 SMALL_SET = 32
 
