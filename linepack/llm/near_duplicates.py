@@ -38,7 +38,8 @@ SMALL_SET = 32
 
 _BIN_BITS = BINS.bit_length() - 1
 # _ORDER[i, j]: place of bin j among those from which an empty bin i would borrow.
-_ORDER = np.argsort(mix(np.arange(BINS * BINS, dtype=np.uint64)).reshape(BINS, BINS), 1).argsort(1)
+_ORDER = (np.argsort(mix(np.arange(BINS * BINS, dtype=np.uint64)).reshape(BINS, BINS), 1).argsort(1)
+          .astype(np.int16))
 
 
 def shingle_sets(block: TextBlock, words: int = WORDS) -> list[np.ndarray]:
@@ -70,7 +71,7 @@ def signature(hashes: np.ndarray) -> np.ndarray:
     out[filled] = hashes[lead]
     if len(filled) < BINS:
         empty = np.setdiff1d(np.arange(BINS), filled, assume_unique=True)
-        out[empty] = hashes[lead][np.argmin(_ORDER[empty][:, filled], 1)]
+        out[empty] = hashes[lead][_ORDER[np.ix_(empty, filled)].argmin(1)]
     return out
 
 
