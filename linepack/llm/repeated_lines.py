@@ -86,8 +86,9 @@ def drop_repeated_lines(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFram
         F.array_distinct(F.flatten(F.collect_list(F.sequence("start", "end")))).alias("_gone")))
     lines = F.split("text", "\n", -1)
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_gone")
+    # The number of texts with repeats grows with the table, so they are never broadcast.
     joined = (docs.withColumn("_row", _row_key())
-                  .join(gone.withColumnRenamed("row", "_row"), "_row", "left"))
+                  .join(gone.withColumnRenamed("row", "_row").hint("merge"), "_row", "left"))
     short = joined.withColumns({
         "n_lines": F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)),
         "n_removed": F.coalesce(F.size("_gone"), F.lit(0)), "_lines": lines, "_left": left})
