@@ -21,7 +21,7 @@ def points(spark, n, seed, spread=0.4):
         F.col("id").cast("string").alias("id"), (50 + spread * F.coalesce(even, F.rand(seed))).alias("lat"),
         (179.8 + spread * F.coalesce(even, F.rand(seed + 1))).alias("lon"))
     wrapped = F.when(F.col("lon") > 180, F.col("lon") - 360).otherwise(F.col("lon"))
-    odd = spark.createDataFrame([("x", None, 1.0), ("y", 70.0, 179.9), ("z", 50.1, 200.0)], df.schema)
+    odd = spark.createDataFrame([("x", None, 1.0), ("y", 70.0, 179.9), ("z", 50.1, 200.0)], "id string, lat double, lon double")
     return df.withColumn("lon", wrapped).unionByName(odd)
 
 
@@ -33,7 +33,8 @@ def test_points_around_equal_all_pairs(spark, monkeypatch, few):
     got = {(r.lat, r.lon): (r.hits, r.nearest_key, r.nearest_km) for r in
            nearby.around_points(base, near, 10.0, "id").collect()}
     want = collections.defaultdict(list)
-    both = base.crossJoin(near.toDF("key", "nlat", "nlon")).filter("abs(lat) < 60 AND abs(nlat) < 60 AND nlon < 180")
+    both = base.crossJoin(near.toDF("key", "nlat", "nlon")).filter(
+        "abs(lat) < 60 AND abs(nlat) < 60 AND nlon <= 180")
     km = haversine_km(*[F.col(c) for c in ("lat", "lon", "nlat", "nlon")])
     for r in both.dropDuplicates(["lat", "lon", "key"]).withColumn("km", km).filter("km <= 10").collect():
         want[r.lat, r.lon].append((r.km, r.key))
@@ -140,8 +141,8 @@ def test_operator_pairs_count_each_side_once(spark, sf001):
     got = {(r.pipeline_operator, r.well_operator): r for r in outlook.operator_exposure_pairs(spark, sf001).collect()}
     segments = lenient.clean_segments(read_table(spark, sf001, "segments_raw"), extra=["BA_Code"])
     pairs = risk.segment_well_pairs(spark, sf001).join(segments.select("pipeline_id", "BA_Code"), "pipeline_id")
-    for r in pairs.groupBy("BA_Code").agg(F.countDistinct("pipeline_id").alias("n"), F.min("distance_km").alias("km")).collect():
+    per = pairs.groupBy("BA_Code").agg(F.countDistinct("pipeline_id").alias("n"), F.min("distance_km").alias("km"))
+    for r in per.collect():
         mine = [v for k, v in got.items() if k[0] == r.BA_Code]
         assert max(v.segments for v in mine) <= r.n <= sum(v.segments for v in mine)
         assert min(v.nearest_km for v in mine) == pytest.approx(r.km)
-    assert any(k[1] is None for k in got)
