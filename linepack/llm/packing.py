@@ -66,7 +66,11 @@ class WordEncoder:
                           for w, parts in split.items())
 
     def __call__(self, text: str | None) -> bytes:
-        words = (text or "").encode().lower().split()
+        data = (text or "").encode()
+        if b"<|" in data:  # the tokenizer knows its special tokens in their own case only
+            words = [w if b"<|" in w else w.lower() for w in data.split()]
+        else:
+            words = data.lower().split()
         if len(self.words) > self.words_kept:
             self.words, self.parts = {}, {}
         unknown = set(words).difference(self.words)

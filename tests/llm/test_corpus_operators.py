@@ -80,6 +80,14 @@ def test_packing_is_gapless_and_matches_the_tokenizer(docs, texts):
         assert sum(r["length"] for r in rows if r["doc_id"] == i) == want
 
 
+def test_ids_are_those_of_the_tokenizer_for_special_tokens_too():
+    path = packing.default_tokenizer()
+    encode, tokenizer = packing.WordEncoder(path), Tokenizer.from_file(path)
+    for text in ("One <|ENDOFTEXT|> two", "a<|endoftext|>B <|EndOfText|>", "Plain WORDS, 3x!", "<| A |>", None):
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids
+        assert encode(text) == np.array(ids, "<u4").tobytes(), text
+
+
 def test_open_sequences_are_bounded_and_the_fullest_closes():
     open_ = packing.OpenSequences(length=10, most=2)
     assert [open_.place(n) for n in (6, 7, 8)] == [(0, 0), (1, 0), (2, 0)]
