@@ -17,12 +17,12 @@ from linepack.session import build_session
 
 def job_functions() -> dict[str, object]:
     """Every public ``(spark, data_dir)`` job of the plans and streaming modules."""
-    from linepack.plans import (clusters, companies, exposure, jobs, lenient, models, profiles,
-                                registry, risk, run_report, strict)
+    from linepack.plans import (clusters, companies, deliveries, exposure, jobs, lenient, models, outlook,
+                                profiles, registry, risk, run_report, strict)
     from linepack.streaming import linking, registry as stream_registry, wells as stream_wells
     found = {}
     for module in (lenient, strict, profiles, risk, companies, registry, jobs, models, clusters,
-                   exposure, run_report,
+                   exposure, run_report, outlook, deliveries,
                    stream_wells, stream_registry, linking):
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:

@@ -67,10 +67,13 @@ def stored(df: DataFrame) -> DataFrame:
 
     This cuts the lineage, survives lost executors and gives the planner a
     measured size, by which it decides whether a join may broadcast the table.
+    The folder goes when the application ends.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/stage-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)
 
 
