@@ -25,7 +25,7 @@ from linepack.session import stored
 # Two cells are compared point by point when they have at most this many pairs of places, or
 # when all pairs left are so few that this is faster than to look at smaller cells.
 FEW_PAIRS = 1_000
-FEW_IN_ALL = 100_000_000
+FEW_IN_ALL = 1_000_000_000
 # Cells are halved both ways so often at most, by two halvings a level. By then they are a few
 # centimetres wide.
 MOST_CUTS = 18
