@@ -62,3 +62,15 @@ def test_global_rank_with_one_huge_tie_group(spark):
     got = [(r.sid, r.r) for r in ranked.collect()]
     expected = sorted(((r.sid, r.score) for r in df.collect()), key=lambda t: (-t[1], t[0]))
     assert sorted(got, key=lambda t: t[1]) == [(sid, i + 1) for i, (sid, _) in enumerate(expected)]
+
+
+def test_places_of_a_crowded_cell_travel_as_a_few_blocks(spark):
+    from linepack.operators import nearby
+    # Made-up places, all in one cell and the one beside it.
+    places = spark.range(0, 6000).select(
+        (F.lit(53.01) + F.col("id") / 1e6).alias("lat"), (F.lit(-114.0) + F.col("id") % 2 / 5).alias("lon"),
+        F.lit(1.0).alias("weight"))
+    blocks = nearby._blocks(spatial.with_cell(places, "lat", "lon", 10.0, 60.0), [], "b", 4).collect()
+    assert len(blocks) <= 8
+    assert sum(len(b.bweight) for b in blocks) == 6000
+    assert all(len(set(b.blon)) == 1 for b in blocks)
