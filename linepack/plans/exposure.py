@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from linepack.functions.geo import grid_cell, usable_point
 from linepack.operators.dedup import global_rank
-from linepack.operators.spatial import pairs_within
+from linepack.operators.nearby import around_points
 from linepack.plans import lenient, registry, risk
 from linepack.session import job_output_dir, stored
 from linepack.sources.sinks import write_table
@@ -26,11 +26,10 @@ def exposure_history(segments: DataFrame, wells: DataFrame) -> DataFrame:
     """
     year = F.year("detection_date")
     dated = wells.filter(F.col("detection_date").isNotNull()).select(
-        F.col("lat").alias("n_lat"), F.col("lon").alias("n_lon"),
-        (year - F.pmod(year, F.lit(10))).cast("int").alias("decade"))
-    pairs = pairs_within(segments.select("pipeline_id", "lat", "lon"), dated, risk.RADIUS_KM,
-                         max_abs_lat=risk.MAX_ABS_LAT)
-    return pairs.groupBy("pipeline_id", "decade").agg(F.count(F.lit(1)).alias("failures"))
+        "lat", "lon", (year - F.pmod(year, F.lit(10))).cast("int").alias("decade"))
+    around = around_points(segments, dated, risk.RADIUS_KM, max_abs_lat=risk.MAX_ABS_LAT, near_by=["decade"])
+    return segments.select("pipeline_id", "lat", "lon").join(around, ["lat", "lon"]).select(
+        "pipeline_id", "decade", F.col("hits").alias("failures"))
 
 
 def risk_changes(before: DataFrame, after: DataFrame, wells: DataFrame) -> DataFrame:
@@ -44,14 +43,14 @@ def risk_changes(before: DataFrame, after: DataFrame, wells: DataFrame) -> DataF
     new = after.select("pipeline_id", F.struct("lat", "lon").alias("_after"))
     moved = stored(old.join(new, "pipeline_id", "full_outer")
                       .filter(~F.col("_before").eqNullSafe(F.col("_after"))))
-    points = moved.select("pipeline_id", F.explode(F.array(
-        F.struct(F.lit("before").alias("side"), F.col("_before").alias("at")),
-        F.struct(F.lit("after").alias("side"), F.col("_after").alias("at")))).alias("p"))
-    points = points.select("pipeline_id", "p.side", "p.at.lat", "p.at.lon")
-    near = wells.select(F.col("lat").alias("n_lat"), F.col("lon").alias("n_lon"))
-    hits = (pairs_within(points, near, risk.RADIUS_KM, max_abs_lat=risk.MAX_ABS_LAT)
-            .groupBy("pipeline_id").agg(F.count_if(F.col("side") == "before").alias("_old"),
-                                        F.count_if(F.col("side") == "after").alias("_new")))
+    points = moved.select(F.explode(F.array("_before", "_after")).alias("at")).select("at.lat", "at.lon")
+    around = around_points(points, wells, risk.RADIUS_KM, max_abs_lat=risk.MAX_ABS_LAT)
+
+    def hits(at: str, n: str) -> DataFrame:
+        return around.select(F.col("lat").alias(f"{at}_lat"), F.col("lon").alias(f"{at}_lon"), F.col("hits").alias(n))
+
+    def there(at: str):
+        return (F.col(f"{at}.lat") == F.col(f"{at}_lat")) & (F.col(f"{at}.lon") == F.col(f"{at}_lon"))
 
     def count(at: str, n: str):
         usable = usable_point(F.col(f"{at}.lat"), F.col(f"{at}.lon"), risk.MAX_ABS_LAT)
@@ -59,7 +58,9 @@ def risk_changes(before: DataFrame, after: DataFrame, wells: DataFrame) -> DataF
 
     change = (F.when(F.col("_before").isNull(), "added")
                .when(F.col("_after").isNull(), "removed").otherwise("changed"))
-    counted = moved.join(hits, "pipeline_id", "left").select(
+    both = (moved.join(hits("_before", "_old"), there("_before"), "left")
+            .join(hits("_after", "_new"), there("_after"), "left"))
+    counted = both.select(
         "pipeline_id", change.alias("change"), count("_before", "_old").alias("failures_before"),
         count("_after", "_new").alias("failures_after"))
     same = F.col("failures_before").eqNullSafe(F.col("failures_after"))

@@ -74,3 +74,13 @@ def test_places_of_a_crowded_cell_travel_as_a_few_blocks(spark):
     assert len(blocks) <= 8
     assert sum(len(b.bweight) for b in blocks) == 6000
     assert all(len(set(b.blon)) == 1 for b in blocks)
+
+
+def test_points_around_are_counted_for_each_value(spark):
+    from linepack.operators.nearby import around_points
+    # Made-up points: two decades and one row without any, all within 10 km of the first place only.
+    base = spark.createDataFrame([(53.0, -114.0), (55.0, -114.0)], "lat double, lon double")
+    near = spark.createDataFrame([(53.0, -114.0, 1990), (53.01, -114.0, 1990), (53.02, -114.0, 2000),
+                                  (53.02, -114.0, None)], "lat double, lon double, decade int")
+    got = around_points(base, near, 10.0, near_by=["decade"]).collect()
+    assert {(r.lat, r.decade, r.hits) for r in got} == {(53.0, 1990, 2), (53.0, 2000, 1), (53.0, None, 1)}
