@@ -76,6 +76,20 @@ def test_places_of_a_crowded_cell_travel_as_a_few_blocks(spark):
     assert all(len(set(b.blon)) == 1 for b in blocks)
 
 
+def test_a_crowded_cell_is_compared_by_several_tasks(spark):
+    from linepack.operators import nearby
+    # Made-up blocks, all in one cell.
+    blocks = spark.range(64).select(F.lit(1).alias("_cell_lat"), F.lit(2).alias("_cell_lon"),
+                                    F.array(F.lit(53.0) + F.col("id") / 1e4).alias("alat"))
+    tasks = {}
+    for copied in (False, True):
+        dealt = nearby._dealt(blocks, "alat", copied, 32).withColumn("task", F.spark_partition_id())
+        tasks[copied] = {(r["_share"], r.task) for r in dealt.collect()}
+        assert dealt.count() == 64 * (nearby.SPREAD if copied else 1)
+    assert tasks[False] == tasks[True]
+    assert len({task for _, task in tasks[False]}) > 1
+
+
 def test_points_around_are_counted_for_each_value(spark):
     from linepack.operators.nearby import around_points
     # Made-up points: two decades and one row without any, all within 10 km of the first place only.
