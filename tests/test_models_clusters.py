@@ -119,3 +119,22 @@ def test_components_of_random_graphs(spark):
         frame = spark.createDataFrame(edges, "u long, v long")
         got = {r["id"]: r["component"] for r in connected_components(spark.range(30), frame).collect()}
         assert [got[i] for i in range(30)] == _union_find(30, edges)
+
+
+def test_crowded_failures_are_chained_without_their_pairs(spark, monkeypatch):
+    rng = random.Random(4)  # made-up places: two crowds about 1 km apart across the date line, and a few between
+    rows = [(n, 55 + rng.random() * 0.004, lon + rng.random() * 0.006)
+            for n, lon in enumerate([179.98] * 700 + [-179.9865] * 700 + [10.0] * 5)]
+    linked, real = [], clusters.connected_components
+
+    def counted(nodes, edges):
+        linked.append(edges.count())
+        return real(nodes, edges)
+
+    monkeypatch.setattr(clusters, "connected_components", counted)
+    df = spark.createDataFrame(rows, "load_seq long, lat double, lon double")
+    got = {r.load_seq: (r.cluster_id, r.cluster_size) for r in clusters.failure_clusters(df).collect()}
+    near = any(_hav(a[1:], b[1:]) <= 1.0 for a in rows[:700] for b in rows[700:1400])
+    first, second = ((0, 1400), (0, 1400)) if near else ((0, 700), (700, 700))
+    assert got == {n: first if n < 700 else second if n < 1400 else (1400, 5) for n, _, _ in rows}
+    assert linked[0] < 100
