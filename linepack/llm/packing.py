@@ -40,8 +40,11 @@ WORDS_KEPT = 400_000
 
 PIECES = ("doc_id long, piece int, start long, length long, ids_crc32 long")
 
-# Between a basic letter or digit and other ASCII marks the tokenizer always splits.
-_PARTS = re.compile(rb"(?<=[a-z0-9])(?=[!-&(-/:-@\[-`{-~])|(?<=[!-&(-/:-@\[-`{-~])(?=[a-z0-9])")
+# Between a letter or digit and other ASCII marks the tokenizer always splits. In UTF-8, the letters
+# from U+00C0 to U+00FF are two bytes.
+_ACCENTED, _MARK = rb"\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]", rb"[!-&(-/:-@\[-`{-~]"
+_PARTS = re.compile(b"(?:(?<=[a-z0-9])|(?<=%b))(?=%b)|(?<=%b)(?=[a-z0-9]|%b)" % (_ACCENTED, _MARK, _MARK, _ACCENTED))
+_LETTERS = re.compile(b"(?:[a-z]|%b)+" % _ACCENTED)
 
 
 class WordEncoder:
@@ -53,17 +56,36 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.words_kept = words_kept
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.words: dict[bytes, bytes] = {}
-        self.parts: dict[bytes, bytes] = {}
 
-    def _learn(self, words: set[bytes]) -> None:
-        split = {w: [w] if b"<|" in w else _PARTS.split(w) for w in words}
-        new = list({p for parts in split.values() for p in parts if p not in self.parts})
-        encoded = self.tokenizer.encode_batch_fast([p.decode() for p in new],
+    def _encode(self, parts: list[bytes]) -> None:
+        encoded = self.tokenizer.encode_batch_fast([p.decode() for p in parts],
                                                    add_special_tokens=False)
-        self.parts.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(new, encoded))
-        self.words.update((w, b"".join([self.parts[p] for p in parts]))
-                          for w, parts in split.items())
+        self.words.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(parts, encoded))
+
+    def _encode_letters(self, parts: list[bytes]) -> None:
+        """Encode parts of letters only, as one text: each ends with the next token that ends a word."""
+        line, = self.tokenizer.encode_batch_fast([b" ".join(parts).decode()], add_special_tokens=False)
+        ids = np.array(line.ids, "<u4")
+        ends = 4 * (np.flatnonzero(self.ends_word[ids]) + 1)
+        if len(ends) != len(parts):  # The tokenizer marks no ends of words, or not all.
+            return self._encode(parts)
+        raw, ends = ids.tobytes(), ends.tolist()
+        self.words.update(zip(parts, [raw[a:b] for a, b in zip([0, *ends], ends)]))
+
+    def _learn(self, words: set[bytes]) -> None:
+        letters = set(filter(_LETTERS.fullmatch, words))
+        split = {w: [w] if b"<|" in w else _PARTS.split(w) for w in words - letters}
+        others = {p for parts in split.values() for p in parts if p not in self.words}
+        letters.update(filter(_LETTERS.fullmatch, others))
+        if letters:
+            self._encode_letters(list(letters))
+        self._encode(list(others - letters))
+        self.words.update((w, b"".join([self.words[p] for p in parts]))
+                          for w, parts in split.items() if len(parts) > 1)
 
     def __call__(self, text: str | None) -> bytes:
         data = (text or "").encode()
@@ -72,11 +94,12 @@ class WordEncoder:
         else:
             words = data.lower().split()
         if len(self.words) > self.words_kept:
-            self.words, self.parts = {}, {}
-        unknown = set(words).difference(self.words)
-        if unknown:
-            self._learn(unknown)
-        return b"".join([self.words[w] for w in words])
+            self.words = {}
+        found = list(map(self.words.get, words))
+        if None in found:
+            self._learn({w for w, ids in zip(words, found) if ids is None})
+            found = map(self.words.get, words)
+        return b"".join(found)
 
 
 _ENCODERS: dict[str, WordEncoder] = {}

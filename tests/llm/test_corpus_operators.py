@@ -88,6 +88,24 @@ def test_ids_are_those_of_the_tokenizer_for_special_tokens_too():
         assert encode(text) == np.array(ids, "<u4").tobytes(), text
 
 
+def test_new_words_of_letters_are_encoded_together():
+    encode, texts = packing.WordEncoder(packing.default_tokenizer()), []
+    tokenizer = encode.tokenizer
+
+    class Counting:
+        def encode_batch_fast(self, batch, **options):
+            texts.extend(batch)
+            return tokenizer.encode_batch_fast(batch, **options)
+
+    encode.tokenizer = Counting()
+    text = "Élan naïve ÑANDÚ, sœur×2 (été)! don't 'tis e\u0301t\u00e9 ÿ÷ß zzqxj 12ab_c"
+    ids = tokenizer.encode(text, add_special_tokens=False).ids
+    assert encode(text) == np.array(ids, "<u4").tobytes()
+    texts.clear()
+    encode("several words that were not seen before")
+    assert len(texts) == 1
+
+
 def test_open_sequences_are_bounded_and_the_fullest_closes():
     open_ = packing.OpenSequences(length=10, most=2)
     assert [open_.place(n) for n in (6, 7, 8)] == [(0, 0), (1, 0), (2, 0)]
