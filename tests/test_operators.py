@@ -101,6 +101,18 @@ def test_dedup_rank_and_row_ids(spark):
     assert ids == {1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 9: 6}
 
 
+def test_a_table_of_two_hundred_thousand_rows_is_numbered_by_several_tasks(spark):
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        ids = with_row_id(spark.range(200_000).select(F.col("id").alias("seq")), "seq")
+        rows = ids.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset(coalesce)
+    assert all(r["Row_ID"] == r["seq"] + 1 for r in rows)
+    assert len({r["task"] for r in rows}) > 1
+
+
 def test_rank_with_one_hot_key_spanning_sub_buckets(spark):
     import linepack.operators.dedup as dedup
     df = spark.range(0, 3000).select((F.col("id") * 7).alias("seq"),
