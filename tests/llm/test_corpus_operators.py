@@ -287,3 +287,9 @@ def test_empty_tables(spark, docs):
     assert repeated_text.drop_repeated_passages(none).count() == 0
     assert language_profile.judge_profiles(none).count() == 0
     assert class_model.score_texts(none, none).count() == 0
+
+
+def test_ids_of_words_are_held_as_bytes():
+    words, ids = pa.array(["x", "ab", "", "c"]), pa.array([[9], [1, 70000], [], [3, 4, 5]], pa.list_(pa.int32()))
+    got = lattice._ids_of_words(words[1:], ids[1:])
+    assert {w: np.frombuffer(raw, np.int32).tolist() for w, raw in got.items()} == {"ab": [1, 70000], "": [], "c": [3, 4, 5]}
